@@ -52,7 +52,7 @@ def parse_day_first(text: Column) -> Column:
     Day and month take one or two digits, the year four, and the date must exist.
     """
     shape_ok = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(shape_ok, F.try_to_date(text, F.lit("d/M/yyyy")))
+    return F.when(shape_ok, F.try_to_date(text, "d/M/yyyy"))
 
 
 def format_day_first(d: Column) -> Column:

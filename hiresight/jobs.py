@@ -251,3 +251,139 @@ def cross_search_overlap(spark, source_dir):
     """Postings found by two position searches in the same country."""
     t = Tables(spark, source_dir)
     return quality.cross_search_overlap(t.postings, t.search_terms)
+
+
+# ------------------------------------------------------- posting table writes
+
+def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:
+    from hiresight.session import work_dir
+    return target_dir.rstrip("/") if target_dir else work_dir(spark, label)
+
+
+def _store_with(spark: SparkSession, root: str, postings: DataFrame | None) -> "PostingStore":
+    """The posting table under ``root``; a new table starts as a copy of ``postings``."""
+    from hiresight.plans.store import PostingStore
+    store = PostingStore(spark, f"{root}/postings")
+    if not store.exists():
+        store.create_if_absent()
+        if postings is not None:
+            store.append(postings, "initial")
+    return store
+
+
+def _dims(t: Tables):
+    from hiresight.plans.loads import Dimensions
+    return Dimensions(t.sites, t.search_terms, Lexicon.from_table(t.skill_terms))
+
+
+def posting_store(spark, source_dir, target_dir=None):
+    """Write the postings to a position-partitioned table and read them back."""
+    t = Tables(spark, source_dir)
+    store = _store_with(spark, _target(spark, target_dir, "posting-store"), t.postings)
+    return store.read()
+
+
+def retag_postings(spark, source_dir, target_dir=None):
+    """Rewrite the posting table with tags from the current lexicon."""
+    from hiresight.plans.retag import retag_table
+    t = Tables(spark, source_dir)
+    root = _target(spark, target_dir, "retag")
+    return retag_table(spark, t.postings, t.search_terms, Lexicon.from_table(t.skill_terms),
+                       f"{root}/postings")
+
+
+def legacy_import(spark, source_dir, min_length=0):
+    """Legacy text rows decoded to typed postings."""
+    from hiresight.operators.legacy import legacy_import as decode
+    return decode(Tables(spark, source_dir).legacy_postings, min_length)
+
+
+def legacy_export(spark, source_dir, form="list", target_dir=None):
+    """Write the posting table in the legacy text form and read it back."""
+    from hiresight.operators.legacy import legacy_export as encode
+    path = f"{_target(spark, target_dir, 'legacy-export')}/legacy_postings"
+    encode(Tables(spark, source_dir).postings, form).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def posting_history(spark, source_dir):
+    """Stored and decoded legacy postings together, every row kept."""
+    from hiresight.operators.legacy import posting_history as history
+    t = Tables(spark, source_dir)
+    return history(t.postings, t.legacy_postings)
+
+
+def legacy_migration(spark, source_dir, target_dir=None, min_length=0):
+    """Merge decoded legacy postings not yet present into the posting table."""
+    from hiresight.plans.migration import migrate_legacy
+    t = Tables(spark, source_dir)
+    store = _store_with(spark, _target(spark, target_dir, "legacy-migration"), t.postings)
+    return migrate_legacy(t.legacy_postings, store, min_length=min_length)
+
+
+# ------------------------------------------------------------ card-feed loads
+
+def resolve_posted_date(spark, source_dir):
+    """Posting dates resolved from each card's age text."""
+    from hiresight.operators.cards import with_posted_date
+    cards = Tables(spark, source_dir).job_cards
+    return with_posted_date(cards).select("fetched_at", "page_url", "card_ord", "job_url",
+                                          "posted_text", "date_posted")
+
+
+def dedup_batch(spark, source_dir, load_date=None):
+    """One day's mapped cards without in-batch duplicates."""
+    from hiresight.operators.cards import cards_of_day, dedup_batch as dedup
+    from hiresight.operators.searches import map_cards_to_searches
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE
+    t = Tables(spark, source_dir)
+    day = cards_of_day(t.job_cards, load_date or DEFAULT_LOAD_DATE)
+    return dedup(map_cards_to_searches(day, t.sites, t.search_terms)).select(
+        "position", "country", "fetched_at", "page_url", "card_ord", "job_title",
+        "job_location", "company", "job_description", "job_url")
+
+
+def _daily_card_run(spark, source_dir, load_date, target_dir):
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE, LoadTables, daily_card_load
+    t = Tables(spark, source_dir)
+    root = _target(spark, target_dir, "daily-card-load")
+    store = _store_with(spark, root, t.postings)
+    return daily_card_load(spark, t.job_cards, _dims(t), store, LoadTables.under(root),
+                           load_date or DEFAULT_LOAD_DATE)
+
+
+def validated_append(spark, source_dir, load_date=None, target_dir=None):
+    """Load one day of cards; every deduplicated card with its verdict."""
+    run = _daily_card_run(spark, source_dir, load_date, target_dir)
+    return run.ledger.select("fetched_at", "page_url", "card_ord", "job_url", "accepted", "reason")
+
+
+def assign_ids(spark, source_dir, load_date=None, target_dir=None):
+    """Load one day of cards; the ids given to the accepted rows."""
+    run = _daily_card_run(spark, source_dir, load_date, target_dir)
+    return run.ledger.where("accepted").select("id", "fetched_at", "page_url", "card_ord")
+
+
+def card_backfill(spark, source_dir, target_dir=None):
+    """Load the whole card feed into a new posting table; the appended rows."""
+    from hiresight.plans.loads import card_backfill as backfill_cards
+    t = Tables(spark, source_dir)
+    store = _store_with(spark, _target(spark, target_dir, "card-backfill"), None)
+    return backfill_cards(t.job_cards, _dims(t), store)
+
+
+def load_audit(spark, source_dir, target_dir=None):
+    """Audit rows of every daily load in the card feed, appended to an audit table."""
+    from hiresight.plans.loads import load_audit as audit
+    t = Tables(spark, source_dir)
+    rows = audit(t.job_cards, _dims(t), t.postings.count())
+    path = f"{_target(spark, target_dir, 'load-audit')}/load_audit"
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rejection_summary(spark, source_dir):
+    """Per load date and reason, deduplicated daily cards the table would reject."""
+    from hiresight.plans.loads import rejection_summary as summary
+    t = Tables(spark, source_dir)
+    return summary(t.job_cards, _dims(t))
