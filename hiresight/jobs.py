@@ -387,3 +387,79 @@ def rejection_summary(spark, source_dir):
     from hiresight.plans.loads import rejection_summary as summary
     t = Tables(spark, source_dir)
     return summary(t.job_cards, _dims(t))
+
+
+# ------------------------------------------------------------ page extraction
+
+def search_plan(spark, source_dir):
+    """Every site crossed with every position, backfill and daily, with its URL."""
+    from hiresight.operators.searches import search_plan as plan
+    t = Tables(spark, source_dir)
+    return plan(t.sites, t.search_terms)
+
+
+def page_scan(spark, source_dir):
+    """The latest usable fetch of every stored URL, with its page kind."""
+    from hiresight.operators.pages import page_scan as scan
+    return scan(Tables(spark, source_dir).crawl_pages)
+
+
+def page_plan(spark, source_dir):
+    """Every search's result-page URLs from its probe page's page count."""
+    from hiresight.operators.pages import page_plan as expand, page_scan as scan
+    from hiresight.operators.searches import search_plan as plan
+    t = Tables(spark, source_dir)
+    return expand(plan(t.sites, t.search_terms), scan(t.crawl_pages)).select(
+        "country", "position", "daily", "page_offset", "last_page", "url")
+
+
+def extract_cards(spark, source_dir):
+    """Job cards of every stored result page."""
+    from hiresight.operators.pages import extract_cards as cards, page_scan as scan
+    return cards(scan(Tables(spark, source_dir).crawl_pages))
+
+
+def extract_descriptions(spark, source_dir):
+    """Description text of every stored detail page."""
+    from hiresight.operators.pages import extract_descriptions as descriptions, page_scan as scan
+    return descriptions(scan(Tables(spark, source_dir).crawl_pages))
+
+
+def _assembled(spark, source_dir):
+    from hiresight.operators.pages import assemble_postings as assemble, page_plan as expand
+    from hiresight.operators.pages import page_scan as scan
+    from hiresight.operators.searches import search_plan as plan
+    t = Tables(spark, source_dir)
+    scanned = scan(t.crawl_pages)
+    return assemble(scanned, expand(plan(t.sites, t.search_terms), scanned))
+
+
+def assemble_postings(spark, source_dir):
+    """Extracted cards labelled with search and description; incomplete cards dropped."""
+    return _assembled(spark, source_dir)
+
+
+def page_health(spark, source_dir):
+    """Stored pages and empty pages per fetch day and page kind."""
+    from hiresight.operators.pages import page_health as health
+    return health(Tables(spark, source_dir).crawl_pages)
+
+
+def backfill(spark, source_dir, target_dir=None):
+    """Load every stored backfill search's cards into a new posting table."""
+    from hiresight.plans.backfill import backfill_pages
+    t = Tables(spark, source_dir)
+    store = _store_with(spark, _target(spark, target_dir, "backfill"), None)
+    return backfill_pages(_assembled(spark, source_dir), _dims(t), store)
+
+
+def daily_load(spark, source_dir, load_date=None, target_dir=None):
+    """Load one day's daily-search pages into the posting table; the appended rows."""
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE, LoadTables
+    from hiresight.plans.backfill import daily_page_load
+    t = Tables(spark, source_dir)
+    root = _target(spark, target_dir, "daily-load")
+    store = _store_with(spark, root, t.postings)
+    run = daily_page_load(spark, _assembled(spark, source_dir), _dims(t), store,
+                          LoadTables.under(root), load_date or DEFAULT_LOAD_DATE)
+    return run.appended

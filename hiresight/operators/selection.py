@@ -30,8 +30,12 @@ SELECTION = ["position", "country"]
 
 
 def key_digest(*cols: str) -> Column:
-    """SHA-256 of an unambiguous JSON encoding of the columns (nulls included)."""
-    return F.sha2(F.to_json(F.array(*[F.col(c) for c in cols])), 256)
+    """SHA-256 of an unambiguous JSON encoding of the named columns.
+
+    Equal values give equal digests (null equals null); different values give
+    different digests except with negligible (2^-128) probability.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
 def select_postings(postings: DataFrame, position: str, country: str) -> DataFrame:

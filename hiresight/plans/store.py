@@ -92,3 +92,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written from ``like``'s schema; empty if nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path)

@@ -85,3 +85,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on the executors (markup reading) need the package
+    there; when it is not installed on the cluster it is zipped from the
+    driver's copy and distributed with ``addPyFile``.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="hiresight-code-")) / "hiresight.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(target))
+    _SHIPPED.add(app)
