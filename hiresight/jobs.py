@@ -463,3 +463,29 @@ def daily_load(spark, source_dir, load_date=None, target_dir=None):
     run = daily_page_load(spark, _assembled(spark, source_dir), _dims(t), store,
                           LoadTables.under(root), load_date or DEFAULT_LOAD_DATE)
     return run.appended
+
+
+# ------------------------------------------------------------ description text
+
+def description_terms(spark, source_dir, position=POSITION, country=COUNTRY):
+    """The 200 most frequent description terms of one selection, with weights."""
+    from hiresight.operators.text_reports import description_terms as terms
+    return terms(_one(spark, source_dir, position, country), [])
+
+
+def description_terms_all(spark, source_dir):
+    """The 200 most frequent description terms of every selection."""
+    from hiresight.operators.text_reports import description_terms as terms
+    return terms(_every(spark, source_dir), SEL)
+
+
+def description_phrases(spark, source_dir, position=POSITION, country=COUNTRY, threshold=30.0):
+    """Two-word description phrases of one selection scored by log-likelihood ratio."""
+    from hiresight.operators.text_reports import description_phrases as phrases
+    return phrases(_one(spark, source_dir, position, country), [], threshold=threshold)
+
+
+def description_phrases_all(spark, source_dir, threshold=30.0):
+    """Scored two-word description phrases of every selection."""
+    from hiresight.operators.text_reports import description_phrases as phrases
+    return phrases(_every(spark, source_dir), SEL, threshold=threshold)
