@@ -489,3 +489,30 @@ def description_phrases_all(spark, source_dir, threshold=30.0):
     """Scored two-word description phrases of every selection."""
     from hiresight.operators.text_reports import description_phrases as phrases
     return phrases(_every(spark, source_dir), SEL, threshold=threshold)
+
+
+# ------------------------------------------------- clusters and approximations
+
+def posting_clusters(spark, source_dir):
+    """Repost clusters over all postings: cluster id (smallest id) and size per row."""
+    from hiresight.operators.clusters import posting_clusters as clusters
+    return clusters(Tables(spark, source_dir).postings)
+
+
+def cluster_summary(spark, source_dir):
+    """Repost clusters per position and country."""
+    from hiresight.operators.clusters import cluster_summary as summary, posting_clusters as clusters
+    postings = Tables(spark, source_dir).postings
+    return summary(postings, clusters(postings))
+
+
+def approx_distinct_companies(spark, source_dir):
+    """Estimated distinct companies of every selection."""
+    from hiresight.operators.approx import approx_distinct_companies as estimate
+    return estimate(_every(spark, source_dir), _grid(spark, source_dir))
+
+
+def approx_top_companies(spark, source_dir):
+    """Approximate top ten companies of every selection with bounded count error."""
+    from hiresight.operators.approx import approx_top_companies as estimate
+    return estimate(_every(spark, source_dir))
