@@ -516,3 +516,29 @@ def approx_top_companies(spark, source_dir):
     """Approximate top ten companies of every selection with bounded count error."""
     from hiresight.operators.approx import approx_top_companies as estimate
     return estimate(_every(spark, source_dir))
+
+
+# ------------------------------------------------------------- market reports
+
+def market_summary(spark, source_dir, position=POSITION, country=COUNTRY,
+                   start=reports.COLLECTION_START, as_of=reports.DEFAULT_AS_OF):
+    """The full market report of one selection as one row of nested columns."""
+    from hiresight.plans.market import nest, report_tables
+    t = Tables(spark, source_dir)
+    rows = _one(spark, source_dir, position, country) \
+        .withColumn("country", F.lit(country)).persist()
+    grid = spark.createDataFrame([(position, country)], "position string, country string")
+    tables = report_tables(rows, grid, t.salaries, start, as_of, phrases=False)
+    return nest(tables)
+
+
+def market_report_all(spark, source_dir, target_dir=None, start=reports.COLLECTION_START,
+                      as_of=reports.DEFAULT_AS_OF):
+    """Write the report tables of all 154 selections; one nested row per selection."""
+    from hiresight.plans.market import nest, read_reports, report_tables, write_reports
+    from hiresight.session import materialize
+    t = Tables(spark, source_dir)
+    rows = materialize(_every(spark, source_dir))
+    tables = report_tables(rows, _grid(spark, source_dir), t.salaries, start, as_of)
+    paths = write_reports(tables, _target(spark, target_dir, "market-reports"))
+    return nest(read_reports(spark, paths))
