@@ -542,3 +542,39 @@ def market_report_all(spark, source_dir, target_dir=None, start=reports.COLLECTI
     tables = report_tables(rows, _grid(spark, source_dir), t.salaries, start, as_of)
     paths = write_reports(tables, _target(spark, target_dir, "market-reports"))
     return nest(read_reports(spark, paths))
+
+
+# ------------------------------------------------------------------ streaming
+
+def extract_cards_stream(spark, source_dir, target_dir=None):
+    """Extract cards from result pages as they land; the card table so far."""
+    from hiresight.streaming.cards import run_card_extraction
+    root = _target(spark, target_dir, "card-stream")
+    return run_card_extraction(spark, Tables(spark, source_dir).path("crawl_pages"),
+                               f"{root}/cards", f"{root}/checkpoint")
+
+
+def daily_load_stream(spark, source_dir, target_dir=None):
+    """Run the daily load incrementally over the card feed; the posting table so far."""
+    from hiresight.streaming.daily import run_daily_stream, stream_postings
+    t = Tables(spark, source_dir)
+    tables = run_daily_stream(spark, t.path("job_cards"), _dims(t),
+                              _target(spark, target_dir, "daily-stream"))
+    return stream_postings(spark, tables)
+
+
+def skill_counts_stream(spark, source_dir, target_dir=None):
+    """Running technical-skill counts per load date and position over the card feed."""
+    from hiresight.streaming.daily import run_daily_stream, stream_skill_counts
+    t = Tables(spark, source_dir)
+    tables = run_daily_stream(spark, t.path("job_cards"), _dims(t),
+                              _target(spark, target_dir, "skill-stream"))
+    return stream_skill_counts(spark, tables)
+
+
+def cards_per_hour_stream(spark, source_dir, target_dir=None):
+    """Distinct cards fetched per country and UTC hour over the card feed."""
+    from hiresight.streaming.hourly import run_hourly_counts
+    t = Tables(spark, source_dir)
+    return run_hourly_counts(spark, t.path("job_cards"), t.sites,
+                             _target(spark, target_dir, "hourly-stream"))
