@@ -29,6 +29,14 @@ def _elements(rows: DataFrame, by: list[str], column: str) -> DataFrame:
     return rows.select(*by, "id", F.posexplode(column).alias("pos", "skill"))
 
 
+def first_occurrence(row_id, pos):
+    """(id, array position) packed into one decimal that sorts like the pair, so
+    the earliest occurrence is a plain ``min`` inside a hash aggregate (a
+    struct minimum would force a sort-based aggregate). Positions stay below
+    2^20, far above any lexicon's size."""
+    return row_id.cast("decimal(38,0)") * F.lit(1 << 20) + pos.cast("decimal(38,0)")
+
+
 def skill_counts(rows: DataFrame, by: list[str]) -> DataFrame:
     """Occurrences of each stored technical and soft skill (elements counted)."""
     tech = rows.select(*by, F.lit("technical").alias("kind"),
@@ -47,8 +55,8 @@ def top_skills(rows: DataFrame, by: list[str], column: str, k: int = 10) -> Data
     counted = (_elements(rows, by, column)
                .groupBy(*by, "skill")
                .agg(F.count(F.lit(1)).alias("n"),
-                    F.min(F.struct("id", "pos")).alias("first")))
-    ranked = top_k(counted, by, [F.desc("n"), F.col("first.id"), F.col("first.pos")], k)
+                    F.min(first_occurrence(F.col("id"), F.col("pos"))).alias("first")))
+    ranked = top_k(counted, by, [F.desc("n"), F.col("first")], k)
     return ranked.select(*by, F.col("rank").cast("int"), "skill", "n")
 
 
