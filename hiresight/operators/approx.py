@@ -20,6 +20,13 @@ from pyspark.sql import functions as F
 from hiresight.operators.rankings import top_k
 
 DEFAULT_CAPACITY = 1000
+SUMMARY_SCHEMA = "position string, country string, company string, n long, error long, rows long"
+
+
+def summary_arrow_schema():
+    import pyarrow as pa
+    return pa.schema([("position", pa.string()), ("country", pa.string()), ("company", pa.string()),
+                      ("n", pa.int64()), ("error", pa.int64()), ("rows", pa.int64())])
 
 
 def approx_distinct_companies(rows: DataFrame, grid: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -44,39 +51,35 @@ def _summaries(capacity: int):
         return cut
 
     def run(batches):
-        import pandas as pd
+        import pyarrow as pa
         counters: dict[tuple, dict] = {}
         errors: dict[tuple, int] = {}
         sizes: dict[tuple, int] = {}
-        for pdf in batches:
-            grouped = pdf.groupby(["position", "country", "company"], dropna=False).size()
-            for (pos, ctry, company), n in grouped.items():
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            grouped = pa.Table.from_batches([batch]).group_by(
+                ["position", "country", "company"]).aggregate([([], "count_all")])
+            for pos, ctry, company, n in zip(*(grouped.column(c).to_pylist() for c in
+                                               ("position", "country", "company", "count_all"))):
                 sel = (pos, ctry)
                 c = counters.setdefault(sel, {})
-                c[company] = c.get(company, 0) + int(n)
-                sizes[sel] = sizes.get(sel, 0) + int(n)
+                c[company] = c.get(company, 0) + n
+                sizes[sel] = sizes.get(sel, 0) + n
                 if len(c) > 2 * capacity:
                     errors[sel] = errors.get(sel, 0) + reduce(c, capacity)
         out = {"position": [], "country": [], "company": [], "n": [], "error": [], "rows": []}
         for sel, c in counters.items():
             errors[sel] = errors.get(sel, 0) + reduce(c, capacity)
-            first = True
-            for company, n in c.items():
+            entries = list(c.items()) or [(None, 0)]
+            for i, (company, n) in enumerate(entries):
                 out["position"].append(sel[0])
                 out["country"].append(sel[1])
                 out["company"].append(company)
                 out["n"].append(n)
-                out["error"].append(errors[sel] if first else 0)
-                out["rows"].append(sizes[sel] if first else 0)
-                first = False
-            if first:
-                out["position"].append(sel[0])
-                out["country"].append(sel[1])
-                out["company"].append(None)
-                out["n"].append(0)
-                out["error"].append(errors[sel])
-                out["rows"].append(sizes[sel])
-        yield pd.DataFrame(out)
+                out["error"].append(errors[sel] if i == 0 else 0)
+                out["rows"].append(sizes[sel] if i == 0 else 0)
+        yield pa.RecordBatch.from_pydict(out, schema=summary_arrow_schema())
     return run
 
 
@@ -86,9 +89,7 @@ def approx_top_companies(rows: DataFrame, k: int = 10,
     from hiresight.session import ship_package
     ship_package(rows.sparkSession)
     by = ["position", "country"]
-    summaries = rows.select(*by, "company").mapInPandas(
-        _summaries(capacity),
-        "position string, country string, company string, n long, error long, rows long")
+    summaries = rows.select(*by, "company").mapInArrow(_summaries(capacity), SUMMARY_SCHEMA)
     slack = summaries.groupBy(*by).agg(F.sum("error").alias("slack"))
     merged = (summaries.where(F.col("n") > 0).groupBy(*by, "company")
               .agg(F.sum("n").alias("n")))
