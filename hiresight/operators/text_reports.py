@@ -63,8 +63,8 @@ def description_phrases(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS,
                         threshold: float = DEFAULT_PHRASE_THRESHOLD) -> DataFrame:
     """Adjacent token pairs whose log-likelihood ratio exceeds ``threshold``."""
     data, keys, tmp = _one(rows, by)
-    pairs = (data.select(*keys, F.explode(adjacent_pairs(tokens(F.col("job_description"))))
-                         .alias("p"))
+    toks = data.select(*keys, tokens(F.col("job_description")).alias("toks"))
+    pairs = (toks.select(*keys, F.explode(adjacent_pairs(F.col("toks"))).alias("p"))
              .select(*keys, F.col("p.first").alias("first"), F.col("p.second").alias("second")))
     stops = list(stop)
     kept = pairs.where(~F.col("first").isin(stops) & ~F.col("second").isin(stops))

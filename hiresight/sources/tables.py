@@ -18,7 +18,21 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a freshly read table over the cluster's cores when its files give
+    fewer scan partitions than cores (a small table stored as one row group).
+
+    Counting a plain scan's partitions plans file splits without reading data.
+    A large table already has more splits than cores and is left unshuffled;
+    filters and column pruning still reach the scan below the repartition.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 class Tables:
