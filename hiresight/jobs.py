@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from hiresight.functions.skills import Lexicon, with_fresh_tags
 from hiresight.operators import quality, reports, salaries as salary_ops, skill_reports
-from hiresight.operators.selection import (all_selections, dedup_first, selection, selection_grid,
+from hiresight.operators.selection import (all_selections, country_selections, selection,
+                                           selection_grid,
                                            select_all_countries as _select_all,
                                            select_postings as _select)
 from hiresight.schemas import ALL_COUNTRIES, POSTING_COLUMNS
@@ -209,8 +210,9 @@ def company_top_skills(spark, source_dir):
 
 def skill_share_by_country(spark, source_dir):
     """Share of each country's postings requesting each technical skill."""
-    rows = _every(spark, source_dir).where(F.col("country") != F.lit(ALL_COUNTRIES))
-    return skill_reports.skill_share_by_country(rows)
+    t = Tables(spark, source_dir)
+    return skill_reports.skill_share_by_country(
+        country_selections(t.postings, t.sites, t.search_terms))
 
 
 def tag_drift(spark, source_dir):

@@ -96,6 +96,14 @@ def all_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFram
     return dedup_first(listed, SELECTION, DEDUP_KEYS)
 
 
+def country_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Deduplicated rows of every (position, country) selection, without the
+    'All Countries' choice."""
+    rows = postings.where(F.col("position").isin(known_values(search_terms, "position")) &
+                          F.col("country").isin(known_values(sites, "country")))
+    return dedup_first(rows, SELECTION, DEDUP_KEYS)
+
+
 def selection_grid(spark, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Every selection: each configured position with each country and with
     'All Countries' (14 x 11 = 154 with the standard configuration).

@@ -54,6 +54,14 @@ class PostingStore:
     def read_load(self, load_id: str) -> DataFrame:
         return self.read_all().where(F.col("load_id") == F.lit(load_id)).select(*POSTING_COLUMNS)
 
+    def stats(self, excluding_load: str | None = None) -> tuple[int, int]:
+        """(largest id, row count) in one pass, optionally ignoring one load."""
+        rows = self.read_all()
+        if excluding_load is not None:
+            rows = rows.where(F.col("load_id") != F.lit(excluding_load))
+        top, n = rows.agg(F.max("id"), F.count(F.lit(1))).first()
+        return int(top or 0), int(n)
+
     def max_id(self, excluding_load: str | None = None) -> int:
         """Largest stored id (0 for an empty table), optionally ignoring one load."""
         rows = self.read_all()

@@ -68,8 +68,7 @@ def _batch_writer(dims: Dimensions, tables: StreamTables):
         checked = validate(batch).persist()
         accepted = checked.where("accepted").withColumn("date_posted", F.col("load_date"))
         tagged = with_fresh_tags(accepted, dims.search_terms, dims.lexicon)
-        start = store.max_id(excluding_load=load_id)
-        before = store.count(excluding_load=load_id)
+        start, before = store.stats(excluding_load=load_id)
         order = [F.col("load_date"), F.col("country_ord"), F.col("position_ord"),
                  page_offset(F.col("page_url")), F.col("card_ord"), F.col("fetched_at"),
                  F.col("card_key")]
