@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.functions.skills import Lexicon, with_fresh_tags
-from hiresight.operators.rankings import round6, top_k
+from hiresight.operators.rankings import round6
 from hiresight.operators.reports import COLLECTION_START, DEFAULT_AS_OF, date_window, top_skills, top_values
 from hiresight.operators.selection import DEDUP_KEYS, dedup_first, known_values
 

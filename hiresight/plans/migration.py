@@ -11,7 +11,6 @@ rewritten, and a rerun finds every key present and adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hiresight.operators.legacy import legacy_import
 from hiresight.operators.selection import dedup_first, key_digest

@@ -117,3 +117,21 @@ def test_top_companies_error_bound_with_small_summaries(spark):
     counts = Counter(c for _, _, c in data)
     _check_top(got, {("P", "X"): counts}, 10, 1 / 21)
     assert got[0]["company"] == "Hot" or any(r["company"] == "Hot" and r["rank"] == 1 for r in got)
+
+
+def test_cluster_summary_matches_brute_force(spark, sf001):
+    from hiresight.operators.clusters import cluster_summary
+    postings = spark.read.parquet(f"{sf001}/postings.parquet")
+    rows = postings.collect()
+    clusters = brute_force_clusters(rows)
+    expected = defaultdict(lambda: [0, set(), 0])
+    for r in rows:
+        cid, size = clusters[r["id"]]
+        e = expected[(r["position"], r["country"])]
+        e[0] += 1
+        e[1].add(cid)
+        e[2] = max(e[2], size)
+    want = {k: (v[0], len(v[1]), v[2]) for k, v in expected.items()}
+    got = {(r["position"], r["country"]): (r["rows"], r["clusters"], r["largest"])
+           for r in cluster_summary(postings, posting_clusters(postings)).collect()}
+    assert got == want

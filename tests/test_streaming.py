@@ -5,7 +5,6 @@ import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from hiresight import jobs
 from hiresight.functions.skills import Lexicon
