@@ -73,9 +73,8 @@ def top_values(rows: DataFrame, by: list[str], column: str, k: int = 10) -> Data
 def location_share(rows: DataFrame, by: list[str], k: int = 10) -> DataFrame:
     """Top-k locations with their share of all rows and of the top k together."""
     if not by:
-        one = "__selection"
-        shares = location_share(rows.withColumn(one, F.lit(1)), [one], k)
-        return shares.drop(one)
+        # one selection: every row has the same position, a real column to join on
+        return location_share(rows, ["position"], k).drop("position")
     top = top_values(rows, by, "job_location", k)
     totals = posting_count(rows, by).withColumnRenamed("n", "total")
     joined = top.join(totals, by, "inner")

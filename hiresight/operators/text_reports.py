@@ -22,10 +22,12 @@ DEFAULT_PHRASE_THRESHOLD = 30.0
 
 
 def _one(rows: DataFrame, by: list[str]):
+    """Grouping keys for the selection-wide totals. One selection's rows all
+    share a position, so that real column keys the joins (a constant key would
+    be folded into a cross join)."""
     if by:
         return rows, by, None
-    key = "__selection"
-    return rows.withColumn(key, F.lit(1)), [key], key
+    return rows, ["position"], "position"
 
 
 def term_counts(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS) -> DataFrame:
