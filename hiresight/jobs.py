@@ -197,6 +197,12 @@ def skill_postings_per_day(spark, source_dir, start=reports.COLLECTION_START,
     return skill_reports.skill_postings_per_day(_positions(spark, source_dir), start, as_of)
 
 
+def weekly_skill_trend(spark, source_dir, start=reports.COLLECTION_START,
+                       as_of=reports.DEFAULT_AS_OF):
+    """Weekly technical-skill demand per position with week-over-week change."""
+    return skill_reports.weekly_skill_trend(_positions(spark, source_dir), start, as_of)
+
+
 def skill_cooccurrence(spark, source_dir):
     """Pairs of technical skills requested in the same posting, per position."""
     return skill_reports.skill_cooccurrence(_positions(spark, source_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.functions.skills import Lexicon, with_fresh_tags
@@ -88,3 +88,20 @@ def tag_drift(postings: DataFrame, search_terms: DataFrame, lexicon: Lexicon) ->
         F.count(F.when(in_s & in_f, 1)).alias("both"),
         F.count(F.when(in_s & ~in_f, 1)).alias("stored_only"),
         F.count(F.when(~in_s & in_f, 1)).alias("fresh_only")))
+
+
+def weekly_skill_trend(rows: DataFrame, start: dt.date = COLLECTION_START,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Postings requesting each technical skill per position and ISO week (weeks
+    start on Monday), with the change from the skill's previous week that has
+    postings. Partitioned by (position, skill), each window holds at most one
+    row per week of the date window."""
+    week = F.date_trunc("week", F.col("date_posted")).cast("date")
+    counts = (date_window(rows, start, as_of)
+              .select("position", week.alias("week_start"),
+                      F.explode(F.array_distinct("technical_skills")).alias("skill"))
+              .groupBy("position", "skill", "week_start").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("position", "skill").orderBy("week_start")
+    previous = F.lag("n").over(w)
+    return counts.select("position", "skill", "week_start", "n",
+                         (F.col("n") - F.coalesce(previous, F.lit(0))).alias("change"))
