@@ -531,9 +531,15 @@ def market_summary(spark, source_dir, position=POSITION, country=COUNTRY,
                    start=reports.COLLECTION_START, as_of=reports.DEFAULT_AS_OF):
     """The full market report of one selection as one row of nested columns."""
     from hiresight.plans.market import nest, report_tables
+    from hiresight.operators.selection import DEDUP_KEYS, first_keys, select_all_countries as pick_all
+    from hiresight.schemas import ALL_COUNTRIES
+    from hiresight.session import materialize
     t = Tables(spark, source_dir)
-    rows = _one(spark, source_dir, position, country) \
-        .withColumn("country", F.lit(country)).persist()
+    picked = (pick_all(t.postings, position) if country == ALL_COUNTRIES
+              else _select(t.postings, position, country))
+    group = ["position"] if country == ALL_COUNTRIES else SEL
+    kept = materialize(first_keys(picked, group, DEDUP_KEYS))
+    rows = picked.join(kept, [*group, "id"], "left_semi").withColumn("country", F.lit(country))
     grid = spark.createDataFrame([(position, country)], "position string, country string")
     tables = report_tables(rows, grid, t.salaries, start, as_of, phrases=False)
     return nest(tables)
@@ -543,9 +549,11 @@ def market_report_all(spark, source_dir, target_dir=None, start=reports.COLLECTI
                       as_of=reports.DEFAULT_AS_OF):
     """Write the report tables of all 154 selections; one nested row per selection."""
     from hiresight.plans.market import nest, read_reports, report_tables, write_reports
+    from hiresight.operators.selection import selection_keys
     from hiresight.session import materialize
     t = Tables(spark, source_dir)
-    rows = materialize(_every(spark, source_dir))
+    kept = materialize(selection_keys(t.postings, t.sites, t.search_terms))
+    rows = all_selections(t.postings, t.sites, t.search_terms, kept=kept)
     tables = report_tables(rows, _grid(spark, source_dir), t.salaries, start, as_of)
     paths = write_reports(tables, _target(spark, target_dir, "market-reports"))
     return nest(read_reports(spark, paths))

@@ -49,16 +49,24 @@ def select_all_countries(postings: DataFrame, position: str) -> DataFrame:
     return postings.where(F.col("position") == F.lit(position))
 
 
+def first_keys(df: DataFrame, group: list[str], keys: list[str], order: str = "id") -> DataFrame:
+    """``group`` + ``order`` of the row kept per group and equal ``keys``: the
+    smallest ``order``, which must be unique within a group."""
+    digest = "__dedup_key"
+    return (df.select(*group, order, key_digest(*keys).alias(digest))
+            .groupBy(*group, digest).agg(F.min(order).alias(order))
+            .drop(digest))
+
+
 def dedup_first(df: DataFrame, group: list[str], keys: list[str],
-                order: str = "id") -> DataFrame:
+                order: str = "id", kept: DataFrame | None = None) -> DataFrame:
     """Keep, per ``group`` and equal ``keys``, the row with the smallest ``order``.
 
-    ``order`` must be unique within a group.
+    ``kept`` may supply the surviving keys computed earlier (see ``first_keys``),
+    so that reports reading few columns never touch the wide key columns.
     """
-    digest = "__dedup_key"
-    kept = (df.select(*group, order, key_digest(*keys).alias(digest))
-            .groupBy(*group, digest).agg(F.min(order).alias(order))
-            .drop(digest))
+    if kept is None:
+        kept = first_keys(df, group, keys, order)
     return df.join(kept, [*group, order], "left_semi")
 
 
@@ -79,21 +87,34 @@ def known_values(dim: DataFrame, column: str) -> list:
     return [r[column] for r in collect_bounded(dim.select(column)) if r[column] is not None]
 
 
-def all_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
+def listed_under_selections(postings: DataFrame, sites: DataFrame,
+                            search_terms: DataFrame) -> DataFrame:
+    """Every configured posting under its own country and under 'All Countries'."""
+    positions = known_values(search_terms, "position")
+    countries = known_values(sites, "country")
+    rows = postings.where(F.col("position").isin(positions) & F.col("country").isin(countries))
+    return (rows.withColumnRenamed("country", "posting_country")
+            .withColumn("country", F.explode(F.array(F.col("posting_country"),
+                                                     F.lit(ALL_COUNTRIES)))))
+
+
+def selection_keys(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """(position, country, id) of every selection's deduplicated rows; narrow
+    enough to checkpoint once and share between many reports."""
+    return first_keys(listed_under_selections(postings, sites, search_terms), SELECTION, DEDUP_KEYS)
+
+
+def all_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame,
+                   kept: DataFrame | None = None) -> DataFrame:
     """Deduplicated rows of every selection at once.
 
     Postings whose position or country is not configured are ignored. Each
     posting appears under its own country and under 'All Countries'; columns
     ``position`` and ``country`` name the selection, ``posting_country`` keeps
-    the row's own country.
+    the row's own country. ``kept`` may pass precomputed ``selection_keys``.
     """
-    positions = known_values(search_terms, "position")
-    countries = known_values(sites, "country")
-    rows = postings.where(F.col("position").isin(positions) & F.col("country").isin(countries))
-    listed = (rows.withColumnRenamed("country", "posting_country")
-              .withColumn("country", F.explode(F.array(F.col("posting_country"),
-                                                       F.lit(ALL_COUNTRIES)))))
-    return dedup_first(listed, SELECTION, DEDUP_KEYS)
+    listed = listed_under_selections(postings, sites, search_terms)
+    return dedup_first(listed, SELECTION, DEDUP_KEYS, kept=kept)
 
 
 def country_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
