@@ -17,6 +17,6 @@ def sql_files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     path = sql_files().get(name)
     return path.read_text() if path else None

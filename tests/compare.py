@@ -47,7 +47,7 @@ def duck_rows(con, sql: str, cols: list[str]) -> Counter:
     rel = con.sql(sql)
     got_cols = rel.columns
     missing = [c for c in cols if c not in got_cols]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"SQL statement lacks columns {missing}"
     idx = [got_cols.index(c) for c in cols]
     return Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
 

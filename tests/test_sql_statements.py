@@ -1,9 +1,9 @@
-"""Every job with a reference SQL statement returns exactly what the SQL returns."""
+"""Every job with a SQL statement of its result returns exactly what the SQL returns."""
 
 import pytest
 
 from hiresight import jobs
-from hiresight.reference_sql import reference_sql, sql_files
+from hiresight.sql_statements import sql_files, sql_statement
 from tests.compare import assert_same, duck
 
 NAMES = sorted(sql_files())
@@ -11,7 +11,7 @@ NAMES = sorted(sql_files())
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_sql_statement(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     job = getattr(jobs, name)
-    assert_same(job(spark, path), duck(path), reference_sql(name))
+    assert_same(job(spark, path), duck(path), sql_statement(name))
