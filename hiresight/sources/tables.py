@@ -16,9 +16,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+#: Tables that grow with the data; the others are small fixed configuration.
+GROWING_TABLES = frozenset({"postings", "legacy_postings", "job_cards", "crawl_pages"})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``; growing tables
+    are spread over the cluster's cores when their files give too few splits."""
+    scan = spark.read.parquet(table_path(folder, name))
+    return spread(scan) if name in GROWING_TABLES else scan
 
 
 def spread(scan: DataFrame) -> DataFrame:
