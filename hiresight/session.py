@@ -4,7 +4,8 @@ Every job in the package works with whatever ``SparkSession`` it is handed. The
 helpers here only fill in what a job needs and the session lacks:
 
 * ``build_session`` gives a session tuned for the package (adaptive execution,
-  skew-join splitting, UTC session time zone, Spark UI off).
+  skew-join splitting, UTC session time zone, small Arrow batches, Spark UI
+  off).
 * ``work_dir`` returns a fresh folder under the cluster's shared
   ``spark.checkpoint.dir``; write jobs keep their tables there unless the
   caller names a location. On a local master with no checkpoint folder set, a
@@ -26,7 +27,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # stored pages can be tens of kilobytes each; keep Arrow batches to the
+    # markup readers at a few megabytes
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
 }
 
