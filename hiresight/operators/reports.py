@@ -94,8 +94,9 @@ def date_window(rows: DataFrame, start: dt.date = COLLECTION_START,
 
 def postings_per_day(rows: DataFrame, by: list[str], start: dt.date = COLLECTION_START,
                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return (date_window(rows, start, as_of)
-            .groupBy(*by, "date_posted").agg(F.count(F.lit(1)).alias("n")))
+    series = (date_window(rows, start, as_of)
+              .groupBy(*by, "date_posted").agg(F.count(F.lit(1)).alias("n")))
+    return series.orderBy(*by, "date_posted")
 
 
 def skills_wanted():

@@ -35,10 +35,12 @@ def spread(scan: DataFrame) -> DataFrame:
     A large table already has more splits than cores and is left unshuffled;
     filters and column pruning still reach the scan below the repartition.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+    try:
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        splits = scan.rdd.getNumPartitions()
+    except Exception:
+        return scan
+    return scan.repartition(cores) if splits < cores else scan
 
 
 class Tables:
