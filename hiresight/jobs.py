@@ -11,7 +11,6 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
