@@ -83,3 +83,12 @@ def test_posting_store_prunes_to_one_position(spark, sf001):
     assert "PartitionFilters" in plan and "Data Analyst" in plan
     source = spark.read.parquet(f"{sf001}/postings.parquet").where(F.col("position") == "Data Analyst")
     assert _rows(one) == _rows(source)
+
+
+def test_card_backfill_twice_appends_twice(spark, sf001):
+    root = tempfile.mkdtemp(prefix="card-backfill-")
+    first = jobs.card_backfill(spark, sf001, target_dir=root)
+    n = first.count()
+    second = jobs.card_backfill(spark, sf001, target_dir=root)
+    assert sorted(r["id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
+    assert PostingStore(spark, f"{root}/postings").read().count() == 2 * n
