@@ -183,6 +183,16 @@ def untagged_postings(spark, source_dir):
                          F.when(total > 0, F.round(untag / total, 6)).alias("share"))
 
 
+def title_relevance_all(spark, source_dir):
+    """Share of every selection's postings whose title names the searched position."""
+    counts = reports.title_relevance(_every(spark, source_dir), SEL)
+    joined = _grid(spark, source_dir).join(counts, SEL, "left")
+    total = F.coalesce("total", F.lit(0)).cast("bigint")
+    relevant = F.coalesce("relevant", F.lit(0)).cast("bigint")
+    return joined.select(*SEL, total.alias("total"), relevant.alias("relevant"),
+                         F.when(total > 0, F.col("share")).alias("share"))
+
+
 # ------------------------------------------------------------ skill analyses
 
 def _positions(spark, source_dir):

@@ -123,3 +123,12 @@ def untagged(rows: DataFrame, by: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.coalesce(F.size("technical_skills"), F.lit(-1)) <= 0, 1))
         .alias("untagged"))
+
+
+def title_relevance(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows whose title contains the searched position (case-sensitive, as in
+    the latest-postings list), and their share of the selection."""
+    counted = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count(F.when(F.col("job_title").contains(F.col("position")), 1)).alias("relevant"))
+    return counted.withColumn("share", round6(F.col("relevant") / F.col("total")))

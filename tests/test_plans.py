@@ -18,7 +18,8 @@ REPORTS = ["select_postings", "dedup_postings", "posting_count", "skill_counts",
            "latest_postings_all", "salary_lookup_all", "description_terms_all",
            "description_phrases_all", "skill_postings_per_day", "weekly_skill_trend",
            "skill_cooccurrence", "company_top_skills", "skill_share_by_country",
-           "untagged_postings", "tag_drift", "tag_technical_skills", "tag_soft_skills",
+           "untagged_postings", "title_relevance_all", "tag_drift", "tag_technical_skills",
+           "tag_soft_skills",
            "date_quality", "repost_summary", "cross_search_overlap", "approx_distinct_companies",
            "approx_top_companies", "page_scan", "page_plan", "extract_cards",
            "extract_descriptions", "assemble_postings", "page_health", "legacy_import",
