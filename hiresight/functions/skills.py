@@ -35,6 +35,7 @@ def fold_case(text: Column) -> Column:
 
 
 def fold_case_py(text: str) -> str:
+    """The same per-character lower case as ``fold_case``, for driver-side literals."""
     return text.translate(str.maketrans(_SPECIAL_LOWER_FROM, _SPECIAL_LOWER_TO)).lower()
 
 
@@ -80,6 +81,7 @@ def technical_tags(lowered: Column, family: Column, lexicon: Lexicon) -> Column:
 
 
 def soft_tags(lowered: Column, lexicon: Lexicon) -> Column:
+    """Soft-skill terms found in the folded description."""
     return match_terms(lowered, lexicon.soft)
 
 

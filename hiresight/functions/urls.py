@@ -20,6 +20,7 @@ def url_path(url: Column) -> Column:
 
 
 def url_host(url: Column) -> Column:
+    """The host of an absolute URL."""
     return F.regexp_extract(url, _HOST, 1)
 
 

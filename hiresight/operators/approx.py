@@ -24,12 +24,14 @@ SUMMARY_SCHEMA = "position string, country string, company string, n long, error
 
 
 def summary_arrow_schema():
+    """Arrow schema of the per-task summaries."""
     import pyarrow as pa
     return pa.schema([("position", pa.string()), ("country", pa.string()), ("company", pa.string()),
                       ("n", pa.int64()), ("error", pa.int64()), ("rows", pa.int64())])
 
 
 def approx_distinct_companies(rows: DataFrame, grid: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct companies per selection of ``grid``; 0 for empty selections."""
     by = ["position", "country"]
     est = rows.groupBy(*by).agg(F.approx_count_distinct("company", rsd).alias("companies"))
     return grid.select(*by).join(est, by, "left").select(

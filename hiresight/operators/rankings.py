@@ -23,4 +23,5 @@ def top_k(df: DataFrame, by: list[str], order: list[Column], k: int,
 
 
 def round6(c: Column) -> Column:
+    """A ratio rounded to six decimal places."""
     return F.round(c.cast("double"), 6)

@@ -21,6 +21,7 @@ DEFAULT_AS_OF = dt.date(2023, 5, 31)
 
 
 def posting_count(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows per selection."""
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -94,12 +95,14 @@ def date_window(rows: DataFrame, start: dt.date = COLLECTION_START,
 
 def postings_per_day(rows: DataFrame, by: list[str], start: dt.date = COLLECTION_START,
                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows per selection and day within the date window, in date order."""
     series = (date_window(rows, start, as_of)
               .groupBy(*by, "date_posted").agg(F.count(F.lit(1)).alias("n")))
     return series.orderBy(*by, "date_posted")
 
 
 def skills_wanted():
+    """Technical then soft skills joined by ', ' (null lists count as empty)."""
     tech = F.coalesce(F.col("technical_skills"), F.array().cast("array<string>"))
     soft = F.coalesce(F.col("soft_skills"), F.array().cast("array<string>"))
     return F.array_join(F.concat(tech, soft), ", ")

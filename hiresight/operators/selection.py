@@ -84,6 +84,7 @@ def selection(postings: DataFrame, position: str, country: str) -> DataFrame:
 
 
 def known_values(dim: DataFrame, column: str) -> list:
+    """Non-null values of a configuration column, collected with a size check."""
     return [r[column] for r in collect_bounded(dim.select(column)) if r[column] is not None]
 
 

@@ -78,4 +78,5 @@ def write_reports(tables: dict[str, DataFrame], target_dir: str) -> dict[str, st
 
 
 def read_reports(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Read back the report tables written by ``write_reports``."""
     return {name: spark.read.parquet(path) for name, path in paths.items()}

@@ -17,6 +17,7 @@ from hiresight.schemas import POSTING_COLUMNS
 
 def retag_table(spark: SparkSession, postings: DataFrame, search_terms: DataFrame,
                 lexicon: Lexicon, target_path: str, load_id: str = "retag") -> DataFrame:
+    """Write ``postings`` with fresh tags to the table at ``target_path``; return them."""
     store = PostingStore(spark, target_path)
     store.replace_load(with_fresh_tags(postings, search_terms, lexicon).select(*POSTING_COLUMNS),
                        load_id)

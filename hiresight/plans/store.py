@@ -19,6 +19,7 @@ STORE_SCHEMA = T.StructType(POSTING_SCHEMA.fields + [T.StructField("load_id", T.
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -94,6 +95,7 @@ class PostingStore:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "append") -> None:
+    """Write a table; ``overwrite`` replaces only the partitions being written."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,9 +14,11 @@ _ROOT = Path(__file__).parent
 
 
 def sql_files() -> dict[str, Path]:
+    """Every SQL statement file of the package, by job name."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
 def sql_statement(name: str) -> str | None:
+    """The SQL statement of job ``name``, or None when it has none."""
     path = sql_files().get(name)
     return path.read_text() if path else None

@@ -37,6 +37,7 @@ DEFAULT_LATE_DELAY = "30 days"
 
 @dataclass
 class StreamTables:
+    """Where the incremental daily load keeps its tables and checkpoint."""
     root: str
 
     @property
@@ -120,6 +121,7 @@ def run_daily_stream(spark: SparkSession, cards_path: str, dims: Dimensions, roo
 
 
 def stream_postings(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The posting table written by the incremental daily load."""
     return PostingStore(spark, tables.postings).read()
 
 

@@ -26,6 +26,7 @@ DEFAULT_LATE_DELAY = "30 days"
 def run_hourly_counts(spark: SparkSession, cards_path: str, sites: DataFrame, root: str,
                       late_delay: str = DEFAULT_LATE_DELAY,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every card that has landed; return distinct cards per country and hour."""
     root = root.rstrip("/")
     increments_path = f"{root}/hourly_increments"
     hosts = literal_map([(r["host"], r["country"])

@@ -32,6 +32,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files landing at ``path``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
