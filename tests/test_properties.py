@@ -62,3 +62,15 @@ def test_dedup_idempotent_and_partition_free(spark, rows, parts):
     top = reports.top_values(once, ["position", "country"], "company")
     top_spread = reports.top_values(spread.repartition(parts), ["position", "country"], "company")
     assert Counter(tuple(r) for r in top.collect()) == Counter(tuple(r) for r in top_spread.collect())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 1000)), min_size=0, max_size=80,
+                unique=True),
+       st.integers(min_value=1, max_value=9), st.integers(min_value=0, max_value=10**12))
+def test_consecutive_ids_follow_order(spark, keys, parts, start):
+    from hiresight.operators.ids import with_consecutive_ids
+    df = spark.createDataFrame(keys, "a int, b int").repartition(parts)
+    got = with_consecutive_ids(df, [F.col("a"), F.col("b")], start).collect()
+    assert sorted((r["id"], r["a"], r["b"]) for r in got) == \
+        [(start + i, a, b) for i, (a, b) in enumerate(sorted(keys), start=1)]
