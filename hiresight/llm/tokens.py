@@ -13,10 +13,12 @@ import os
 from functools import lru_cache
 
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words (and pieces of words) whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+#: Characters below this one are lower-cased alike by Python and the library.
+PLAIN_BELOW = "\u0130"
 
 
 def default_tokenizer() -> str:
@@ -36,12 +38,14 @@ class WordEncoder:
         spec = json.loads(self.tokenizer.to_str())
         self.added = [t["content"] for t in spec["added_tokens"]]
         self.split = self._split_pattern(spec)
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(0x21, ord(PLAIN_BELOW))}
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     @staticmethod
     def _split_pattern(spec: dict) -> regex.Pattern | None:
-        """The file's own split pattern, if printable ASCII needs only lower case before it."""
+        """The file's own split pattern, if plain Latin text needs only lower case before it."""
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
@@ -55,13 +59,15 @@ class WordEncoder:
         if ids is None:
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
+            letters = piece if piece.isascii() else piece.translate(self.as_bytes)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
             self.pieces[piece] = ids
         return ids
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        if self.split and text.isascii() and text.isprintable() and not any(a in text for a in self.added):
+        if (self.split and max(text) < PLAIN_BELOW and text.isprintable()
+                and not any(a in text for a in self.added)):
             return b"".join([self._piece(p) for p in self.split.findall(text.lower())])
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([i.to_bytes(4, "little") for i in ids])
