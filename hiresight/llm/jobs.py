@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiresight.llm.licences import find_licences
 from hiresight.llm.packing import pack_documents
+from hiresight.llm.quality_rules import apply_quality_rules
 from hiresight.llm.token_files import token_file_index
 from hiresight.session import ship_package
 from hiresight.sources.tables import table_path
@@ -24,3 +26,14 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def tokenised_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents written as token files, and each document's place in them."""
     return token_file_index(_read(spark, source_dir, "documents"))
+
+
+def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return find_licences(_read(spark, source_dir, "documents")).select("doc_id", "licence_sentences", "licences")
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of every document's text and whether the cleaning rules keep it."""
+    return apply_quality_rules(_read(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
