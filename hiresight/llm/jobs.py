@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hiresight.llm.licences import find_licences
+from hiresight.llm.near_duplicates import near_duplicate_groups
 from hiresight.llm.packing import pack_documents
 from hiresight.llm.quality_rules import apply_quality_rules
 from hiresight.llm.token_files import token_file_index
@@ -37,3 +38,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures of every document's text and whether the cleaning rules keep it."""
     return apply_quality_rules(_read(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the group of documents whose four-word shingles agree to 85 percent."""
+    return near_duplicate_groups(_read(spark, source_dir, "documents"), n=4, percent=85)
