@@ -9,6 +9,7 @@ from hiresight.llm.licences import find_licences
 from hiresight.llm.near_duplicates import near_duplicate_groups
 from hiresight.llm.packing import pack_documents
 from hiresight.llm.quality_rules import apply_quality_rules
+from hiresight.llm.repeated_passages import remove_repeated_passages
 from hiresight.llm.token_files import token_file_index
 from hiresight.session import ship_package
 from hiresight.sources.tables import table_path
@@ -43,3 +44,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the group of documents whose four-word shingles agree to 85 percent."""
     return near_duplicate_groups(_read(spark, source_dir, "documents"), n=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document loses as 50-word passages of earlier documents."""
+    return remove_repeated_passages(_read(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")
