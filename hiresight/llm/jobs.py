@@ -4,16 +4,28 @@ from there and applies one operator with its production parameters."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiresight.llm.licences import find_licences
+from hiresight.llm.main_text import extract_main_text
+from hiresight.llm.mixing import mix_sources
 from hiresight.llm.near_duplicates import near_duplicate_groups
+from hiresight.llm.neighbours import nearest_neighbours
 from hiresight.llm.packing import pack_documents
+from hiresight.llm.quality_model import held_out, score_quality, train_quality_model
 from hiresight.llm.quality_rules import apply_quality_rules
 from hiresight.llm.repeated_passages import remove_repeated_passages
 from hiresight.llm.token_files import token_file_index
 from hiresight.session import ship_package
 from hiresight.sources.tables import table_path
 
+#: Sources by domain, and the weights of domains and of languages in them.
+DOMAINS = {"src0": "crawl"}
+WEIGHTS = {
+    ("crawl",): 0.25, ("general",): 0.75,
+    ("general", "en"): 0.6, ("general", "de"): 0.15, ("general", "fr"): 0.15, ("general", "es"): 0.1,
+}
+
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     ship_package(spark)
@@ -50,3 +62,27 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every document loses as 50-word passages of earlier documents."""
     return remove_repeated_passages(_read(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_read(spark, source_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that never saw the held-out documents' labels."""
+    docs, labels = _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels")
+    model = train_quality_model(docs, labels.where(~held_out(F.col("doc_id"))))
+    return score_quality(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many tokens as the corpus has, mixed to the target weights from up to two epochs."""
+    return mix_sources(_read(spark, source_dir, "documents"), DOMAINS, WEIGHTS, budget_share=1.0, epochs=2)
