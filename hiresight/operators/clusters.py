@@ -1,14 +1,9 @@
 """Repost clusters: connected components of postings linked by a shared URL or
 an identical advert (title, location, company and description).
 
-Components are found by iterative minimum-label propagation over the
-posting/key graph, with pointer jumping (a row adopts its label's label) so
-that long chains collapse in a logarithmic number of rounds. Each round is two
-partial aggregates and two joins on small keys; the labels are checkpointed
-every round to cut lineage. A key shared by a third of the table is combined
-map-side before its shuffle, and the skewed join back is split by adaptive
-execution. The loop stops when no label changes, and fails rather than return
-an unfinished answer if ``max_rounds`` is reached.
+Every posting is linked to the smallest id that shares its URL and to the smallest
+that shares its advert. That keeps the links as few as the postings, however often a
+key repeats, and connects the same rows as linking all pairs.
 """
 
 from __future__ import annotations
@@ -16,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiresight.operators.components import connected_components
 from hiresight.operators.selection import key_digest
-from hiresight.session import materialize
 
 ADVERT_KEYS = ["job_title", "job_location", "company", "job_description"]
 
@@ -34,30 +29,13 @@ def _links(postings: DataFrame) -> DataFrame:
     return url.unionByName(advert)
 
 
-def component_labels(postings: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, cluster_id): the smallest id of each row's component."""
-    links = materialize(_links(postings))
-    labels = materialize(postings.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("m"))
-        reached = links.join(key_min, "key").groupBy("id").agg(F.min("m").alias("m"))
-        stepped = (labels.join(reached, "id", "left")
-                   .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
-        parent = stepped.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["pid"], "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"clusters did not converge within {max_rounds} rounds")
-
-
-def posting_clusters(postings: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, cluster_id, size) for every posting."""
-    labels = component_labels(postings, max_rounds)
+def posting_clusters(postings: DataFrame) -> DataFrame:
+    """(id, cluster_id, size) for every posting; the cluster id is its smallest id."""
+    keys = _links(postings)
+    smallest = keys.groupBy("key").agg(F.min("id").alias("first"))
+    found = connected_components(keys.join(smallest, "key").select("id", "first"))
+    labels = (postings.select("id").join(found.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("cluster_id")))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster_id").select("id", "cluster_id", "size")
 
