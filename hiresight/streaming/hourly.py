@@ -1,11 +1,10 @@
 """Distinct cards fetched per country and hour, from the card feed as it lands.
 
-A card is (page_url, card_ord, fetched_at); redelivered copies, even days
-later, are dropped by Spark's state store (``dropDuplicates`` on a key that
-includes the event time, with a watermark so old state is evicted). Each
-micro-batch adds its new cards' counts per country and UTC hour as increments
-in its own partition; the result is their sum. A replayed batch rewrites its
-own partition, so a restart neither loses nor double counts.
+A card is (page_url, card_ord, fetched_at); copies delivered again, however late,
+are dropped against the cards that earlier micro-batches stored for the same days.
+Each micro-batch adds its new cards' counts per country and UTC hour in its own
+part; the result is their sum. A replayed batch rewrites its own part, so a restart
+neither loses nor double counts.
 """
 
 from __future__ import annotations
@@ -13,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiresight.functions.dates import utc_hour
+from hiresight.functions.dates import utc_date, utc_hour
 from hiresight.functions.dims import collect_bounded, literal_map
 from hiresight.functions.urls import url_host
-from hiresight.plans.store import read_written, write_table
+from hiresight.plans.store import read_written, write_part
 from hiresight.schemas import JOB_CARD_SCHEMA
+from hiresight.streaming.seen import drop_seen, store_seen
 from hiresight.streaming.sources import read_stream
 
-DEFAULT_LATE_DELAY = "30 days"
+CARD = ["page_url", "card_ord", "fetched_at"]
 
 
 def run_hourly_counts(spark: SparkSession, cards_path: str, sites: DataFrame, root: str,
-                      late_delay: str = DEFAULT_LATE_DELAY,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every card that has landed; return distinct cards per country and hour."""
     root = root.rstrip("/")
@@ -34,16 +33,18 @@ def run_hourly_counts(spark: SparkSession, cards_path: str, sites: DataFrame, ro
     cards = read_stream(spark, cards_path, JOB_CARD_SCHEMA, max_files_per_trigger)
     located = (cards.withColumn("country", F.element_at(hosts, url_host(F.col("page_url"))))
                .where(F.col("country").isNotNull()))
-    distinct = (located.withWatermark("fetched_at", late_delay)
-                .dropDuplicates(["page_url", "card_ord", "fetched_at"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("country", utc_hour(F.col("fetched_at")).alias("window_start"))
+        first = batch.withColumn("day", utc_date(F.col("fetched_at"))).dropDuplicates(CARD)
+        new = drop_seen(first, "day", CARD, f"{root}/seen_cards", batch_id).persist()
+        counts = (new.groupBy("country", utc_hour(F.col("fetched_at")).alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("batch_id", F.lit(batch_id)))
-        write_table(counts, increments_path, ["batch_id"], mode="overwrite")
+        write_part(counts, increments_path, "batch_id", batch_id)
+        store_seen(new, "day", CARD, f"{root}/seen_cards", batch_id)
+        new.unpersist()
 
-    query = (distinct.writeStream.foreachBatch(write)
+    query = (located.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiresight import jobs
 from hiresight.functions.skills import Lexicon
@@ -18,7 +19,7 @@ def _land(spark, source, parts, name, order):
     """Split a table into ``parts`` files by ``order`` in a new landing folder."""
     landing = tempfile.mkdtemp(prefix="landing-")
     df = spark.read.parquet(f"{source}/{name}.parquet")
-    rows = df.orderBy(*order).collect()
+    rows = (df.orderBy(*order) if order else df).collect()
     size = (len(rows) + parts - 1) // parts
     paths = []
     for i in range(parts):
@@ -59,6 +60,13 @@ def feed(spark, sf001):
     return _files(paths)
 
 
+@pytest.fixture(scope="module")
+def late_feed(spark, odd):
+    """The feed in the order of its rows, in which copies and originals land late."""
+    _, paths = _land(spark, odd, 3, "job_cards", [])
+    return _files(paths)
+
+
 @pytest.fixture(scope="module")
 def dims(spark, sf001):
     t = jobs.Tables(spark, sf001)
@@ -97,6 +105,22 @@ def test_daily_stream_matches_batch_definition(spark, sf001, feed, dims):
     assert per_day == {r["load_date"]: r["added"] for r in audit if r["added"] > 0}
 
 
+def test_late_cards_are_neither_lost_nor_repeated(spark, odd, late_feed):
+    t = jobs.Tables(spark, odd)
+    odd_dims = Dimensions(t.sites, t.search_terms, Lexicon.from_table(t.skill_terms))
+    folder = tempfile.mkdtemp(prefix="late-")
+    for landed in (1, 3):
+        _stage(late_feed[:landed], f"{folder}/in")
+        out = stream_postings(spark, run_daily_stream(spark, f"{folder}/in", odd_dims, f"{folder}/out",
+                                                      max_files_per_trigger=1))
+        hours = run_hourly_counts(spark, f"{folder}/in", t.sites, f"{folder}/hours", max_files_per_trigger=1)
+    assert out.count() == sum(r["added"] for r in jobs.load_audit(spark, odd).collect())
+    assert out.select("id").distinct().count() == out.count()
+    host = F.regexp_extract("page_url", "^https://([^/]+)/", 1)
+    cards = t.job_cards.join(t.sites, host == F.col("host")).select("page_url", "card_ord", "fetched_at").distinct()
+    assert hours.agg(F.sum("n")).first()[0] == cards.count()
+
+
 def test_hourly_stream_restart_equals_one_run(spark, sf001, feed):
     sites = spark.read.parquet(f"{sf001}/sites.parquet")
     whole = tempfile.mkdtemp(prefix="hour-whole-")
