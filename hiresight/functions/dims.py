@@ -36,10 +36,3 @@ def literal_map(pairs: list[tuple]) -> F.Column:
     for key, value in seen.items():
         args += [F.lit(key), F.lit(value)]
     return F.create_map(*args)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the
-    join strategy to the optimizer."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

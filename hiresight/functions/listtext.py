@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LIST_SHAPE = r"^\[('[^']*'(, '[^']*')*)?\]$"
-_BRACE_SHAPE = r'^\{("[^"]*"(,"[^"]*")*)?\}$'
+_LIST_SHAPE = r"^\[('[^']*'(, '[^']*')*)?\]\z"
+_BRACE_SHAPE = r'^\{("[^"]*"(,"[^"]*")*)?\}\z'
 
 
 def encode_list(arr: Column, form: str = "list") -> Column:

@@ -20,7 +20,7 @@ from hiresight.operators.selection import (all_selections, country_selections, s
                                            selection_grid,
                                            select_all_countries as _select_all,
                                            select_postings as _select)
-from hiresight.schemas import POSTING_COLUMNS
+from hiresight.schemas import ALL_COUNTRIES, POSTING_COLUMNS
 from hiresight.sources.tables import Tables
 
 POSITION = "Data Analyst"
@@ -173,6 +173,16 @@ def salary_lookup_all(spark, source_dir):
                                         Tables(spark, source_dir).salaries)
 
 
+def company_salary_gap(spark, source_dir):
+    """Posting count and stored salary per position and country; ``gap`` marks
+    selections with postings but no salary figure."""
+    salaries = salary_lookup_all(spark, source_dir).select(*SEL, "salary")
+    missing = F.coalesce(F.col("salary"), F.lit("")) == ""
+    return (posting_count_all(spark, source_dir).where(F.col("country") != ALL_COUNTRIES)
+            .join(salaries, SEL, "left")
+            .select(*SEL, "n", "salary", ((F.col("n") >= 1) & missing).alias("gap")))
+
+
 def untagged_postings(spark, source_dir):
     """Deduplicated postings without a technical skill, per selection."""
     counts = reports.untagged(_every(spark, source_dir), SEL)
@@ -277,14 +287,10 @@ def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:
 
 
 def _store_with(spark: SparkSession, root: str, postings: DataFrame | None) -> "PostingStore":
-    """The posting table under ``root``; a new table starts as a copy of ``postings``."""
+    """The posting table under ``root``; a new table continues ``postings``, which stay where they are."""
     from hiresight.plans.store import PostingStore
     store = PostingStore(spark, f"{root}/postings")
-    if not store.exists():
-        store.create_if_absent()
-        if postings is not None:
-            store.append(postings, "initial")
-    return store
+    return store if store.exists() else PostingStore(spark, store.path, postings).create_if_absent()
 
 
 def _dims(t: Tables):
@@ -295,7 +301,8 @@ def _dims(t: Tables):
 def posting_store(spark, source_dir, target_dir=None):
     """Write the postings to a position-partitioned table and read them back."""
     t = Tables(spark, source_dir)
-    store = _store_with(spark, _target(spark, target_dir, "posting-store"), t.postings)
+    store = _store_with(spark, _target(spark, target_dir, "posting-store"), None)
+    store.replace_load(t.postings, "initial")
     return store.read()
 
 
@@ -391,11 +398,12 @@ def card_backfill(spark, source_dir, target_dir=None):
 def load_audit(spark, source_dir, target_dir=None):
     """Audit rows of every daily load in the card feed, appended to an audit table."""
     from hiresight.plans.loads import load_audit as audit
+    from hiresight.plans.store import read_written, write_table
     t = Tables(spark, source_dir)
     rows = audit(t.job_cards, _dims(t), t.postings.count())
     path = f"{_target(spark, target_dir, 'load-audit')}/load_audit"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    write_table(rows, path, ["load_date"], mode="overwrite")
+    return read_written(spark, path, rows)
 
 
 def rejection_summary(spark, source_dir):

@@ -1,7 +1,7 @@
 """Approximate company statistics for very large posting tables.
 
-* Distinct companies per selection: HyperLogLog++ (``approx_count_distinct``)
-  with a 1% relative standard deviation; a selection without rows reports 0.
+* Distinct companies per selection: HyperLogLog sketches, which are exact for small
+  selections; a selection without rows reports 0.
 * Leading companies per selection: a mergeable Misra-Gries summary. Each task
   keeps at most ``capacity`` counters per selection (vectorised counting of
   each Arrow batch, then the summary's decrement step whenever it grows past
@@ -30,10 +30,12 @@ def summary_arrow_schema():
                       ("n", pa.int64()), ("error", pa.int64()), ("rows", pa.int64())])
 
 
-def approx_distinct_companies(rows: DataFrame, grid: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_companies(rows: DataFrame, grid: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct companies per selection of ``grid``; 0 for empty selections."""
     by = ["position", "country"]
-    est = rows.groupBy(*by).agg(F.approx_count_distinct("company", rsd).alias("companies"))
+    # the sketch passes over empty strings, which count as a company here
+    name = F.concat(F.lit("="), F.col("company"))
+    est = rows.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, log_size)).alias("companies"))
     return grid.select(*by).join(est, by, "left").select(
         *by, F.coalesce("companies", F.lit(0)).cast("bigint").alias("companies"))
 
@@ -41,15 +43,14 @@ def approx_distinct_companies(rows: DataFrame, grid: DataFrame, rsd: float = 0.0
 def _summaries(capacity: int):
     def reduce(counter: dict, keep: int) -> int:
         """Misra-Gries decrement: keep the ``keep`` largest after subtracting the
-        next largest count; returns the amount subtracted."""
+        next largest count, with a count of zero if need be; returns the amount
+        subtracted."""
         if len(counter) <= keep:
             return 0
-        ordered = sorted(counter.values(), reverse=True)
-        cut = ordered[keep]
-        for k in [k for k, v in counter.items() if v <= cut]:
-            del counter[k]
-        for k in counter:
-            counter[k] -= cut
+        ordered = sorted(counter.items(), key=lambda e: (-e[1], e[0]))
+        cut = ordered[keep][1]
+        counter.clear()
+        counter.update((k, v - cut) for k, v in ordered[:keep])
         return cut
 
     def run(batches):
@@ -73,8 +74,7 @@ def _summaries(capacity: int):
         out = {"position": [], "country": [], "company": [], "n": [], "error": [], "rows": []}
         for sel, c in counters.items():
             errors[sel] = errors.get(sel, 0) + reduce(c, capacity)
-            entries = list(c.items()) or [(None, 0)]
-            for i, (company, n) in enumerate(entries):
+            for i, (company, n) in enumerate(c.items()):
                 out["position"].append(sel[0])
                 out["country"].append(sel[1])
                 out["company"].append(company)
@@ -93,8 +93,7 @@ def approx_top_companies(rows: DataFrame, k: int = 10,
     by = ["position", "country"]
     summaries = rows.select(*by, "company").mapInArrow(_summaries(capacity), SUMMARY_SCHEMA)
     slack = summaries.groupBy(*by).agg(F.sum("error").alias("slack"))
-    merged = (summaries.where(F.col("n") > 0).groupBy(*by, "company")
-              .agg(F.sum("n").alias("n")))
+    merged = (summaries.groupBy(*by, "company").agg(F.sum("n").alias("n")))
     estimates = merged.join(slack, by).select(
         *by, "company", (F.col("n") + F.col("slack")).cast("bigint").alias("n_est"))
     ranked = top_k(estimates, by, [F.desc("n_est"), F.col("company")], k)

@@ -10,6 +10,8 @@ rewritten, and a rerun finds every key present and adds nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from hiresight.operators.legacy import legacy_import
@@ -30,6 +32,6 @@ def migrate_legacy(legacy: DataFrame, store: PostingStore, min_length: int = 0,
     present = store.read().select(key_digest(*MIGRATION_KEYS).alias(key)).distinct()
     added = (first.withColumn(key, key_digest(*MIGRATION_KEYS))
              .join(present, key, "left_anti").select(*POSTING_COLUMNS))
-    run_id = f"{load_id}-{store.max_id()}"
+    run_id = f"{load_id}-{uuid.uuid4().hex[:12]}"
     store.append(added, run_id)
     return store.read_load(run_id)

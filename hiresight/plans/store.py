@@ -1,9 +1,8 @@
 """The posting table: Parquet partitioned by load and position.
 
 Every write names a ``load_id``; a backfill, a daily load and a migration each
-write their own load. A daily load rewrites only its own partitions (dynamic
-partition overwrite), so rerunning a day replaces that day's rows instead of
-adding them twice. Reads bind columns by name to the declared schema, and a
+write their own load. A daily load overwrites its own folder, so rerunning a day
+replaces all of that day's rows, also those the new run no longer has. Reads bind columns by name to the declared schema, and a
 filter on ``position`` prunes to that position's folders.
 """
 
@@ -27,11 +26,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class PostingStore:
-    """A posting table at ``path``."""
+    """A posting table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``earlier`` are postings kept elsewhere that the table continues: they count for
+    its largest id and row count and are read with it, but are never copied into it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.earlier = earlier
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -49,33 +53,30 @@ class PostingStore:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The posting table with the declared posting schema."""
-        return self.read_all().select(*POSTING_COLUMNS)
+        """The posting table with the declared posting schema, earlier postings included."""
+        rows = self.read_all().select(*POSTING_COLUMNS)
+        return rows if self.earlier is None else self.earlier.select(*POSTING_COLUMNS).unionByName(rows)
+
+    def _ids(self, excluding_load: str | None) -> DataFrame:
+        rows = self.read_all()
+        if excluding_load is not None:
+            rows = rows.where(F.col("load_id") != F.lit(excluding_load))
+        return rows.select("id") if self.earlier is None else rows.select("id").union(self.earlier.select("id"))
 
     def read_load(self, load_id: str) -> DataFrame:
         return self.read_all().where(F.col("load_id") == F.lit(load_id)).select(*POSTING_COLUMNS)
 
     def stats(self, excluding_load: str | None = None) -> tuple[int, int]:
         """(largest id, row count) in one pass, optionally ignoring one load."""
-        rows = self.read_all()
-        if excluding_load is not None:
-            rows = rows.where(F.col("load_id") != F.lit(excluding_load))
-        top, n = rows.agg(F.max("id"), F.count(F.lit(1))).first()
+        top, n = self._ids(excluding_load).agg(F.max("id"), F.count(F.lit(1))).first()
         return int(top or 0), int(n)
 
     def max_id(self, excluding_load: str | None = None) -> int:
         """Largest stored id (0 for an empty table), optionally ignoring one load."""
-        rows = self.read_all()
-        if excluding_load is not None:
-            rows = rows.where(F.col("load_id") != F.lit(excluding_load))
-        value = rows.agg(F.max("id")).first()[0]
-        return int(value or 0)
+        return self.stats(excluding_load)[0]
 
     def count(self, excluding_load: str | None = None) -> int:
-        rows = self.read_all()
-        if excluding_load is not None:
-            rows = rows.where(F.col("load_id") != F.lit(excluding_load))
-        return rows.count()
+        return self.stats(excluding_load)[1]
 
     def _prepared(self, rows: DataFrame, load_id: str) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in POSTING_SCHEMA.fields]) \
@@ -87,12 +88,23 @@ class PostingStore:
          .partitionBy("load_id", "position").parquet(self.path))
 
     def replace_load(self, rows: DataFrame, load_id: str) -> None:
-        """Write load ``load_id``, replacing the rows an earlier run of it wrote."""
+        """Write load ``load_id``, replacing all rows an earlier run of it wrote."""
+        (self._prepared(rows, load_id).drop("load_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
+         .partitionBy("position").parquet(f"{self.path}/load_id={load_id}"))
+
+    def replace_all(self, rows: DataFrame, load_id: str) -> None:
+        """Make ``rows`` the whole table; they must not be read from the table itself."""
         (self._prepared(rows, load_id).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", "static")
          .partitionBy("load_id", "position").parquet(self.path))
 
 
+def write_part(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Write the rows of one ``column`` value, replacing all that were stored for it."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "append") -> None:
     """Write a table; ``overwrite`` replaces only the partitions being written."""

@@ -19,13 +19,6 @@ POSTING_SCHEMA = T.StructType([
 
 POSTING_COLUMNS = [f.name for f in POSTING_SCHEMA.fields]
 
-#: The legacy text form: the date and both skill lists are text.
-LEGACY_SCHEMA = T.StructType([
-    f if f.name not in ("date_posted", "technical_skills", "soft_skills")
-    else T.StructField(f.name, T.StringType())
-    for f in POSTING_SCHEMA.fields
-])
-
 #: Raw job cards as extracted from result pages, descriptions attached.
 JOB_CARD_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
@@ -47,16 +40,5 @@ CRAWL_PAGE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
-#: One row per daily load.
-LOAD_AUDIT_SCHEMA = T.StructType([
-    T.StructField("load_date", T.DateType()),
-    T.StructField("collected", T.LongType()),
-    T.StructField("duplicates", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-    T.StructField("rows_before", T.LongType()),
-    T.StructField("rows_after", T.LongType()),
-    T.StructField("added", T.LongType()),
-])
-
 #: The label of the selection that spans every country.
 ALL_COUNTRIES = "All Countries"

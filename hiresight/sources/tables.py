@@ -11,37 +11,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiresight.plans.store import PostingStore
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-#: Tables that grow with the data; the others are small fixed configuration.
-GROWING_TABLES = frozenset({"postings", "legacy_postings", "job_cards", "crawl_pages"})
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``; growing tables
-    are spread over the cluster's cores when their files give too few splits."""
-    scan = spark.read.parquet(table_path(folder, name))
-    return spread(scan) if name in GROWING_TABLES else scan
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a freshly read table over the cluster's cores when its files give
-    fewer scan partitions than cores (a small table stored as one row group).
-
-    Counting a plain scan's partitions plans file splits without reading data.
-    A large table already has more splits than cores and is left unshuffled;
-    filters and column pruning still reach the scan below the repartition.
-    """
-    try:
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        splits = scan.rdd.getNumPartitions()
-    except Exception:
-        return scan
-    return scan.repartition(cores) if splits < cores else scan
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 class Tables:
@@ -59,7 +39,10 @@ class Tables:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return self.read("postings")
+        """The postings: the table that loads write to ``<folder>/postings`` if there is
+        one, else ``postings.parquet``."""
+        store = PostingStore(self.spark, f"{self.folder.rstrip('/')}/postings")
+        return store.read() if store.exists() else self.read("postings")
 
     @cached_property
     def legacy_postings(self) -> DataFrame:

@@ -1,13 +1,14 @@
 """Repost clusters against a brute-force union-find; approximate company counts
 against exact counts and their stated error bounds."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiresight import jobs
-from hiresight.operators.approx import approx_top_companies
+from hiresight.operators.approx import approx_distinct_companies, approx_top_companies
 from hiresight.operators.clusters import posting_clusters
 
 
@@ -66,6 +67,31 @@ def test_clusters_follow_chains(spark):
     assert got[20] == (20, 1)
 
 
+def test_clusters_follow_long_chains_in_any_id_order(spark):
+    # Made-up rows for the test: neighbours in the chain share a URL or an advert.
+    order = list(range(1, 402))
+    random.Random(3).shuffle(order)
+    rows = [(i, f"t{k // 2}", "loc", "co", "desc", f"u{(k + 1) // 2}") for k, i in enumerate(order)]
+    df = spark.createDataFrame(rows, "id long, job_title string, job_location string, "
+                                     "company string, job_description string, job_url string")
+    assert {(r["cluster_id"], r["size"]) for r in posting_clusters(df).collect()} == {(1, 401)}
+
+
+def test_equal_companies_still_give_ten(spark):
+    # Made-up rows for the test: more companies than counters, one posting each, in one task.
+    df = spark.createDataFrame([("P", "X", f"c{i}") for i in range(1500)],
+                               "position string, country string, company string").coalesce(1)
+    _check_top(approx_top_companies(df).collect(), {("P", "X"): Counter(f"c{i}" for i in range(1500))}, 10, 0.001)
+
+
+def test_small_selections_are_counted_within_bound(spark):
+    # Made-up rows for the test: 3,000 selections of 19 companies, one of them without a name.
+    rows = spark.range(3000 * 19).selectExpr("cast(id div 19 as string) position", "'X' country",
+                                             "if(id % 19 = 0, '', concat('c', id)) company")
+    found = approx_distinct_companies(rows, rows.select("position", "country").distinct())
+    assert [r["companies"] for r in found.select("companies").distinct().collect()] == [19]
+
+
 def test_distinct_companies_within_bound(spark, sf001):
     est = {(r["position"], r["country"]): r["companies"]
            for r in jobs.approx_distinct_companies(spark, sf001).collect()}

@@ -1,6 +1,7 @@
 """Loads into the posting table: reruns, appends, quarantine and audit."""
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -92,3 +93,39 @@ def test_card_backfill_twice_appends_twice(spark, sf001):
     second = jobs.card_backfill(spark, sf001, target_dir=root)
     assert sorted(r["id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
     assert PostingStore(spark, f"{root}/postings").read().count() == 2 * n
+
+
+def test_a_rerun_replaces_positions_that_vanished(spark, sf001):
+    store = PostingStore(spark, tempfile.mkdtemp(prefix="vanish-") + "/postings").create_if_absent()
+    rows = spark.read.parquet(f"{sf001}/postings.parquet")
+    store.replace_load(rows, "day")
+    kept = rows.where("position = 'Data Analyst'")
+    store.replace_load(kept, "day")
+    assert store.count() == kept.count()
+    store.replace_load(rows.limit(0), "day")
+    assert store.count() == 0
+
+
+def test_audit_rerun_keeps_one_row_per_load(spark, sf001):
+    target = tempfile.mkdtemp(prefix="audit-")
+    once = jobs.load_audit(spark, sf001, target_dir=target).count()
+    assert jobs.load_audit(spark, sf001, target_dir=target).count() == once
+
+
+def test_reports_read_the_table_that_loads_write(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="loaded-")
+    for name in ("sites", "search_terms"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
+    jobs.posting_store(spark, sf001, target_dir=folder)
+    before = jobs.posting_count_all(spark, folder).agg({"n": "sum"}).first()[0]
+    added = jobs.daily_load(spark, sf001, target_dir=folder).count()
+    after = jobs.posting_count_all(spark, folder).agg({"n": "sum"}).first()[0]
+    assert added and before < after <= before + 2 * added
+
+
+def test_a_new_table_continues_postings_without_copying_them(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="continued-")
+    rows = spark.read.parquet(f"{sf001}/postings.parquet")
+    added = jobs.daily_load(spark, sf001, target_dir=folder)
+    assert added.agg({"id": "min"}).first()[0] > rows.agg({"id": "max"}).first()[0]
+    assert PostingStore(spark, f"{folder}/postings").count() == added.count()
