@@ -16,7 +16,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words (and pieces of words) whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Characters below this one are lower-cased alike by Python and the library.
 PLAIN_BELOW = "\u0130"
 
