@@ -28,8 +28,9 @@ from hiresight.operators.components import connected_components
 #: N-grams in more than one of so many documents are ordered by frequency, others by hash.
 #: They are at most so many times the mean number of n-grams in a document.
 COMMON = 1000
-#: Ranges of hashes whose counts bound how much of two documents can agree.
-PARTS = 8
+#: Ranges of hashes (a power of two) whose counts bound how much of two documents can
+#: agree. The fewer n-grams fall into one range, the more unlike pairs the bound rules out.
+PARTS = 128
 
 SETS = "doc_id long, n_shingles long, high long, low long, parts array<int>, shingle long, seen long"
 PREFIXES = "key long, doc_id long, n int, pos int"
@@ -46,6 +47,8 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
 
 def _measure(docs: DataFrame, n: int) -> DataFrame:
     """A row for each document, and one for each n-gram seen repeatedly in a batch."""
+    starts = np.arange(1, PARTS, dtype=np.uint64) * np.uint64(2 ** 64 // PARTS)
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("high", pa.int64()),
                             ("low", pa.int64()), ("parts", pa.list_(pa.int32())),
@@ -54,7 +57,7 @@ def _measure(docs: DataFrame, n: int) -> DataFrame:
             rows, sets = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), n)
-                cuts = np.searchsorted(found, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(61))
+                cuts = np.searchsorted(found, starts)
                 rows.append((doc, len(found), *_digest(found),
                              np.diff(np.concatenate([[0], cuts, [len(found)]])).astype(np.int32)))
                 sets.append(found)
