@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiresight.functions.skills import Lexicon, with_fresh_tags
-from hiresight.operators import quality, reports, salaries as salary_ops, skill_reports
+from hiresight.operators import adverts, quality, reports, salaries as salary_ops, skill_reports
 from hiresight.operators.selection import (all_selections, country_selections, selection,
                                            selection_grid,
                                            select_all_countries as _select_all,
                                            select_postings as _select)
+from hiresight.operators.text_reports import DEFAULT_TERM_THRESHOLD, distinctive_terms as _distinctive
 from hiresight.schemas import ALL_COUNTRIES, POSTING_COLUMNS
 from hiresight.sources.tables import Tables
 
@@ -279,6 +280,27 @@ def cross_search_overlap(spark, source_dir):
     return quality.cross_search_overlap(t.postings, t.search_terms)
 
 
+def advert_lifetimes(spark, source_dir, start=reports.COLLECTION_START, as_of=reports.DEFAULT_AS_OF):
+    """When every advert of both stores was first and last posted, how often and by how many searches."""
+    return adverts.advert_lifetimes(posting_history(spark, source_dir), start, as_of)
+
+
+def market_cube(spark, source_dir, start=reports.COLLECTION_START, as_of=reports.DEFAULT_AS_OF):
+    """Distinct postings and companies by position, country and month, with totals at every level."""
+    t = Tables(spark, source_dir)
+    return adverts.market_cube(t.postings, t.sites, t.search_terms, start, as_of)
+
+
+def company_directory(spark, source_dir):
+    """Hiring companies with their spellings merged."""
+    return adverts.company_directory(Tables(spark, source_dir).postings)
+
+
+def distinctive_terms(spark, source_dir, threshold=DEFAULT_TERM_THRESHOLD):
+    """Description terms that set each position apart, and whether the skill lexicon has them."""
+    return _distinctive(_positions(spark, source_dir), Tables(spark, source_dir).skill_terms, threshold=threshold)
+
+
 # ------------------------------------------------------- posting table writes
 
 def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:

@@ -19,6 +19,8 @@ from hiresight.functions.text import DEFAULT_STOP_WORDS, adjacent_pairs, tokens
 from hiresight.operators.rankings import round6, top_k
 
 DEFAULT_PHRASE_THRESHOLD = 30.0
+#: Exceeded by chance for one term in a thousand.
+DEFAULT_TERM_THRESHOLD = 10.83
 
 
 def _one(rows: DataFrame, by: list[str]):
@@ -82,3 +84,30 @@ def description_phrases(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS,
                            F.round(score, 6).alias("score"))
     out = scored.where(F.col("score") > F.lit(threshold))
     return out.drop(tmp) if tmp else out
+
+
+def distinctive_terms(rows: DataFrame, skill_terms: DataFrame, stop=DEFAULT_STOP_WORDS,
+                      threshold: float = DEFAULT_TERM_THRESHOLD) -> DataFrame:
+    """Terms that more of a position's descriptions hold than of all others' together.
+
+    ``rows`` are the deduplicated postings of every position. A term counts once for each
+    description and is scored by its log-likelihood ratio; ``known`` marks terms that occur
+    in ``skill_terms``.
+    """
+    terms = F.explode(F.array_distinct(tokens(F.col("job_description")))).alias("term")
+    counts = (rows.select("position", terms).where(~F.col("term").isin(list(stop)))
+              .groupBy("position", "term").agg(F.count(F.lit(1)).alias("n")))
+    everywhere = counts.groupBy("term").agg(F.sum("n").alias("n_all"))
+    # one row for each position
+    totals = (rows.groupBy("position").agg(F.count(F.lit(1)).alias("total"))
+              .withColumn("total_all", F.sum("total").over(Window.partitionBy())))
+    lexicon = skill_terms.select(F.explode(tokens(F.col("term"))).alias("term"), F.lit(True).alias("known")).distinct()
+    k, n, total, size = (F.col(c) for c in ("n", "n_all", "total", "total_all"))
+    score = F.lit(2.0) * (_cell(k, total, n, size) + _cell(total - k, total, size - n, size) +
+                          _cell(n - k, size - total, n, size) +
+                          _cell(size - total - n + k, size - total, size - n, size))
+    return (counts.join(everywhere, "term").join(totals, "position").join(lexicon, "term", "left")
+            .select("position", "term", "n", "total", (n - k).alias("n_others"), (size - total).alias("total_others"),
+                    F.round(score, 6).alias("score"), F.coalesce("known", F.lit(False)).alias("known"))
+            .where((F.col("n") * F.col("total_others") > F.col("n_others") * F.col("total"))
+                   & (F.col("score") > threshold)))
