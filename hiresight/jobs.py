@@ -308,11 +308,10 @@ def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:
     return target_dir.rstrip("/") if target_dir else work_dir(spark, label)
 
 
-def _store_with(spark: SparkSession, root: str, postings: DataFrame | None) -> "PostingStore":
-    """The posting table under ``root``; a new table continues ``postings``, which stay where they are."""
+def _new_store(spark: SparkSession, root: str) -> "PostingStore":
+    """The posting table under ``root``, which starts empty."""
     from hiresight.plans.store import PostingStore
-    store = PostingStore(spark, f"{root}/postings")
-    return store if store.exists() else PostingStore(spark, store.path, postings).create_if_absent()
+    return PostingStore(spark, f"{root}/postings").create_if_absent()
 
 
 def _dims(t: Tables):
@@ -323,7 +322,7 @@ def _dims(t: Tables):
 def posting_store(spark, source_dir, target_dir=None):
     """Write the postings to a position-partitioned table and read them back."""
     t = Tables(spark, source_dir)
-    store = _store_with(spark, _target(spark, target_dir, "posting-store"), None)
+    store = _new_store(spark, _target(spark, target_dir, "posting-store"))
     store.replace_load(t.postings, "initial")
     return store.read()
 
@@ -362,7 +361,7 @@ def legacy_migration(spark, source_dir, target_dir=None, min_length=0):
     """Merge decoded legacy postings not yet present into the posting table."""
     from hiresight.plans.migration import migrate_legacy
     t = Tables(spark, source_dir)
-    store = _store_with(spark, _target(spark, target_dir, "legacy-migration"), t.postings)
+    store = t.posting_store(_target(spark, target_dir, "legacy-migration")).create_if_absent()
     return migrate_legacy(t.legacy_postings, store, min_length=min_length)
 
 
@@ -392,7 +391,7 @@ def _daily_card_run(spark, source_dir, load_date, target_dir):
     from hiresight.plans.loads import DEFAULT_LOAD_DATE, LoadTables, daily_card_load
     t = Tables(spark, source_dir)
     root = _target(spark, target_dir, "daily-card-load")
-    store = _store_with(spark, root, t.postings)
+    store = t.posting_store(root).create_if_absent()
     return daily_card_load(spark, t.job_cards, _dims(t), store, LoadTables.under(root),
                            load_date or DEFAULT_LOAD_DATE)
 
@@ -413,7 +412,7 @@ def card_backfill(spark, source_dir, target_dir=None):
     """Load the whole card feed into a new posting table; the appended rows."""
     from hiresight.plans.loads import card_backfill as backfill_cards
     t = Tables(spark, source_dir)
-    store = _store_with(spark, _target(spark, target_dir, "card-backfill"), None)
+    store = _new_store(spark, _target(spark, target_dir, "card-backfill"))
     return backfill_cards(t.job_cards, _dims(t), store)
 
 
@@ -495,20 +494,45 @@ def backfill(spark, source_dir, target_dir=None):
     """Load every stored backfill search's cards into a new posting table."""
     from hiresight.plans.backfill import backfill_pages
     t = Tables(spark, source_dir)
-    store = _store_with(spark, _target(spark, target_dir, "backfill"), None)
+    store = _new_store(spark, _target(spark, target_dir, "backfill"))
     return backfill_pages(_assembled(spark, source_dir), _dims(t), store)
 
 
+def _daily_page_run(t: Tables, store, root, load_date):
+    from hiresight.plans.loads import LoadTables
+    from hiresight.plans.backfill import daily_page_load
+    return daily_page_load(t.spark, _assembled(t.spark, t.folder), _dims(t), store,
+                           LoadTables.under(root), load_date)
+
+
 def daily_load(spark, source_dir, load_date=None, target_dir=None):
     """Load one day's daily-search pages into the posting table; the appended rows."""
-    from hiresight.plans.loads import DEFAULT_LOAD_DATE, LoadTables
-    from hiresight.plans.backfill import daily_page_load
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE
     t = Tables(spark, source_dir)
     root = _target(spark, target_dir, "daily-load")
-    store = _store_with(spark, root, t.postings)
-    run = daily_page_load(spark, _assembled(spark, source_dir), _dims(t), store,
-                          LoadTables.under(root), load_date or DEFAULT_LOAD_DATE)
-    return run.appended
+    store = t.posting_store(root).create_if_absent()
+    return _daily_page_run(t, store, root, load_date or DEFAULT_LOAD_DATE).appended
+
+
+def load_and_report(spark, source_dir, load_date=None, target_dir=None):
+    """Load one day's pages, rebuild all reports from the loaded table, and show per
+    selection the rows loaded and the posting counts without and with them."""
+    from hiresight.operators.selection import listed_under_selections
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE, daily_load_id
+    t = Tables(spark, source_dir)
+    day = load_date or DEFAULT_LOAD_DATE
+    root = _target(spark, target_dir, "load-and-report")
+    store = t.posting_store(root).create_if_absent()
+    appended = _daily_page_run(t, store, root, day).appended
+    written = _write_all_reports(t, store.read(), f"{root}/reports")
+    loaded = (listed_under_selections(appended, t.sites, t.search_terms)
+              .groupBy(*SEL).agg(F.count(F.lit(1)).alias("rows_loaded")))
+    before = reports.posting_count(
+        all_selections(store.read_without(daily_load_id(day)), t.sites, t.search_terms), SEL)
+    return (written["posting_count"].withColumnRenamed("n", "postings_after")
+            .join(before.withColumnRenamed("n", "postings_before"), SEL, "left").join(loaded, SEL, "left")
+            .select(*SEL, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                            for c in ("rows_loaded", "postings_before")], "postings_after"))
 
 
 # ------------------------------------------------------------ description text
@@ -584,18 +608,24 @@ def market_summary(spark, source_dir, position=POSITION, country=COUNTRY,
     return nest(tables)
 
 
+def _write_all_reports(t: Tables, postings: DataFrame, target: str, start=reports.COLLECTION_START,
+                       as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Write every selection's report tables from ``postings``; the tables read back, by name."""
+    from hiresight.plans.market import read_reports, report_tables, write_reports
+    from hiresight.operators.selection import selection_keys
+    from hiresight.session import materialize
+    kept = materialize(selection_keys(postings, t.sites, t.search_terms))
+    rows = all_selections(postings, t.sites, t.search_terms, kept=kept)
+    tables = report_tables(rows, _grid(t.spark, t.folder), t.salaries, start, as_of)
+    return read_reports(t.spark, write_reports(tables, target))
+
+
 def market_report_all(spark, source_dir, target_dir=None, start=reports.COLLECTION_START,
                       as_of=reports.DEFAULT_AS_OF):
     """Write the report tables of all 154 selections; one nested row per selection."""
-    from hiresight.plans.market import nest, read_reports, report_tables, write_reports
-    from hiresight.operators.selection import selection_keys
-    from hiresight.session import materialize
+    from hiresight.plans.market import nest
     t = Tables(spark, source_dir)
-    kept = materialize(selection_keys(t.postings, t.sites, t.search_terms))
-    rows = all_selections(t.postings, t.sites, t.search_terms, kept=kept)
-    tables = report_tables(rows, _grid(spark, source_dir), t.salaries, start, as_of)
-    paths = write_reports(tables, _target(spark, target_dir, "market-reports"))
-    return nest(read_reports(spark, paths))
+    return nest(_write_all_reports(t, t.postings, _target(spark, target_dir, "market-reports"), start, as_of))
 
 
 # ------------------------------------------------------------------ streaming

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from hiresight.schemas import POSTING_COLUMNS, POSTING_SCHEMA
 
+#: Marks a table that continues earlier postings; reads of the table skip this name.
+CONTINUES = "_continues"
+
 STORE_SCHEMA = T.StructType(POSTING_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
 
 
@@ -30,6 +33,7 @@ class PostingStore:
 
     ``earlier`` are postings kept elsewhere that the table continues: they count for
     its largest id and row count and are read with it, but are never copied into it.
+    A table created with them is marked, so that later runs know to name them again.
     """
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
@@ -44,8 +48,14 @@ class PostingStore:
         if not self.exists():
             empty = self.spark.createDataFrame([], STORE_SCHEMA)
             empty.write.mode("append").partitionBy("load_id", "position").parquet(self.path)
+            if self.earlier is not None:
+                empty.select("load_id").write.text(f"{self.path}/{CONTINUES}")
         return self
 
+    def continues(self) -> bool:
+        """Whether the table was created to continue earlier postings."""
+        return path_exists(self.spark, f"{self.path}/{CONTINUES}")
+
     def read_all(self) -> DataFrame:
         """Every row with its ``load_id``."""
         if not self.exists():
@@ -63,6 +73,11 @@ class PostingStore:
             rows = rows.where(F.col("load_id") != F.lit(excluding_load))
         return rows.select("id") if self.earlier is None else rows.select("id").union(self.earlier.select("id"))
 
+    def read_without(self, load_id: str) -> DataFrame:
+        """The posting table as ``read`` gives it, but for one load."""
+        rows = self.read_all().where(F.col("load_id") != F.lit(load_id)).select(*POSTING_COLUMNS)
+        return rows if self.earlier is None else self.earlier.select(*POSTING_COLUMNS).unionByName(rows)
+
     def read_load(self, load_id: str) -> DataFrame:
         return self.read_all().where(F.col("load_id") == F.lit(load_id)).select(*POSTING_COLUMNS)
 

@@ -40,10 +40,20 @@ class Tables:
     @cached_property
     def postings(self) -> DataFrame:
         """The postings: the table that loads write to ``<folder>/postings`` if there is
-        one, else ``postings.parquet``."""
-        store = PostingStore(self.spark, f"{self.folder.rstrip('/')}/postings")
+        one, with ``postings.parquet`` if it continues that file, else the file alone."""
+        store = self.posting_store(self.folder)
         return store.read() if store.exists() else self.read("postings")
 
+    def posting_store(self, root: str) -> PostingStore:
+        """The posting table under ``root``; one that is new or continues earlier postings
+        continues those of this folder."""
+        path = f"{root.rstrip('/')}/postings"
+        store = PostingStore(self.spark, path)
+        if not store.exists() or store.continues():
+            own = path == f"{self.folder.rstrip('/')}/postings"
+            store.earlier = self.read("postings") if own else self.postings
+        return store
+
     @cached_property
     def legacy_postings(self) -> DataFrame:
         return self.read("legacy_postings")

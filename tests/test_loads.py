@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hiresight import jobs
 from hiresight.plans.store import PostingStore
+from hiresight.sources.tables import Tables
 
 LOAD_DATE = dt.date(2022, 7, 10)
 
@@ -22,7 +23,7 @@ def test_daily_card_load_rerun_replaces_its_rows(spark, sf001):
     first = _rows(jobs.assign_ids(spark, sf001, target_dir=root))
     second = _rows(jobs.assign_ids(spark, sf001, target_dir=root))
     assert first == second
-    store = PostingStore(spark, f"{root}/postings")
+    store = Tables(spark, sf001).posting_store(root)
     postings = spark.read.parquet(f"{sf001}/postings.parquet").count()
     assert store.read().count() == postings + sum(first.values())
     audit = spark.read.parquet(f"{root}/load_audit").collect()
@@ -41,7 +42,7 @@ def test_daily_page_load_rerun_replaces_its_rows(spark, sf001):
     second = _rows(jobs.daily_load(spark, sf001, target_dir=root))
     assert first == second
     assert all(r[8] == LOAD_DATE for r in first)
-    store = PostingStore(spark, f"{root}/postings")
+    store = Tables(spark, sf001).posting_store(root)
     postings = spark.read.parquet(f"{sf001}/postings.parquet").agg(F.max("id"), F.count("*")).first()
     assert store.read().count() == postings[1] + sum(first.values())
     ids = sorted(r[0] for r in first.elements())
@@ -129,3 +130,23 @@ def test_a_new_table_continues_postings_without_copying_them(spark, sf001):
     added = jobs.daily_load(spark, sf001, target_dir=folder)
     assert added.agg({"id": "min"}).first()[0] > rows.agg({"id": "max"}).first()[0]
     assert PostingStore(spark, f"{folder}/postings").count() == added.count()
+
+
+def test_a_rerun_still_continues_earlier_postings(spark, sf001):
+    root = tempfile.mkdtemp(prefix="continued-")
+    first = {r["id"] for r in jobs.daily_load(spark, sf001, target_dir=root).collect()}
+    again = {r["id"] for r in jobs.daily_load(spark, sf001, target_dir=root).collect()}
+    assert first and first == again
+    assert min(again) > spark.read.parquet(f"{sf001}/postings.parquet").agg({"id": "max"}).first()[0]
+
+
+def test_reports_after_a_load_count_its_rows(spark, sf001):
+    root = tempfile.mkdtemp(prefix="load-and-report-")
+    rows = _rows(jobs.load_and_report(spark, sf001, target_dir=root))
+    before = {(r["position"], r["country"]): r["n"] for r in jobs.posting_count_all(spark, sf001).collect()}
+    got = jobs.load_and_report(spark, sf001, target_dir=root).collect()
+    assert _rows(spark.createDataFrame(got)) == rows and len(got) == 154
+    assert {(r["position"], r["country"]): r["postings_before"] for r in got} == before
+    assert all(r["postings_before"] <= r["postings_after"] <= r["postings_before"] + r["rows_loaded"] for r in got)
+    loaded = sum(r["rows_loaded"] for r in got if r["country"] == "All Countries")
+    assert loaded == jobs.daily_load(spark, sf001, target_dir=root).count() > 0
