@@ -115,7 +115,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> Data
 
 def _may_match(percent: int, n1: Column, p1: Column, n2: Column, p2: Column) -> Column:
     """Length and positional filters: what lies behind the shared n-gram must suffice."""
-    most = 1 + F.least(n1 - p1, n2 - p2) - 1
+    most = F.least(n1 - p1, n2 - p2)
     return ((100 * F.least(n1, n2) >= percent * F.greatest(n1, n2))
             & ((100 + percent) * most >= percent * (n1 + n2)))
 
@@ -169,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     common = often.orderBy("seen", "shingle").select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
 
     prefixes = stored(_prefixes(docs, n, percent, common), "prefixes")
-    hubs = (prefixes.groupBy("key").agg(F.min(F.struct("doc_id", "n", "pos")).alias("hub"), F.count(F.lit(1)).alias("k"))
+    # most n-grams here are in one document only: they pass the shuffle as two numbers and a count
+    hubs = (prefixes.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("k"))
             .where("k > 1").drop("k"))
     shared = stored(prefixes.join(hubs, "key"), "shared")
 
@@ -184,15 +185,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
                      .withColumn(end, F.coalesce("first", end)).drop("first"))
         return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    near = _may_match(percent, F.col("n"), F.col("pos"), F.col("hub.n"), F.col("hub.pos"))
-    to_hubs = shared.where((F.col("doc_id") != F.col("hub.doc_id")) & near)
-    links = _verified(distinct_texts(to_hubs.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    near = _may_match(percent, F.col("n"), F.col("pos"), F.col("at.n"), F.col("at.pos"))
+    places = shared.where("doc_id = hub").groupBy("key").agg(F.min(F.struct("n", "pos")).alias("at"))
+    to_hubs = shared.where("doc_id != hub").join(places, "key").where(near)
+    links = _verified(distinct_texts(to_hubs.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                                      .distinct()), sets, docs, n, percent)
 
     groups = connected_components(links).toDF("first", "group")
     grouped = (shared.join(same, "doc_id", "left").withColumn("first", F.coalesce("same_as", "doc_id"))
                .join(groups, "first", "left").withColumn("group", F.coalesce("group", "first")))
-    grouped = stored(grouped.select("key", "first", "n", "pos", "group", F.col("hub.doc_id").alias("hub")), "grouped")
+    grouped = stored(grouped.select("key", "first", "n", "pos", "group"), "grouped")
     apart = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo != hi")
     # what its group shares with others: one row for each document and n-gram
     open_keys = grouped.join(apart.select("key"), "key").dropDuplicates(["key", "first"])
