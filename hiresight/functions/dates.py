@@ -6,6 +6,8 @@ code generation and do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def from_day(ts: Column, day: dt.date) -> Column:
+    """Whether a timestamp lies on the UTC ``day`` or later, as a bound that scans can use."""
+    return ts >= F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+
 def utc_hour(ts: Column) -> Column:
     """The timestamp truncated to its UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -470,18 +470,19 @@ def extract_descriptions(spark, source_dir):
     return descriptions(scan(Tables(spark, source_dir).crawl_pages))
 
 
-def _assembled(spark, source_dir):
-    from hiresight.operators.pages import assemble_postings as assemble, page_plan as expand
-    from hiresight.operators.pages import page_scan as scan
+def _assembled(t: Tables, daily=None, day=None):
+    """Cards of all searches, or of the daily or backfill ones alone, and of one day if given."""
+    from hiresight.operators.pages import assemble_postings as assemble
     from hiresight.operators.searches import search_plan as plan
-    t = Tables(spark, source_dir)
-    scanned = scan(t.crawl_pages)
-    return assemble(scanned, expand(plan(t.sites, t.search_terms), scanned))
+    searches = plan(t.sites, t.search_terms)
+    if daily is not None:
+        searches = searches.where(F.col("daily") == F.lit(daily))
+    return assemble(t.crawl_pages, searches, day)
 
 
 def assemble_postings(spark, source_dir):
     """Extracted cards labelled with search and description; incomplete cards dropped."""
-    return _assembled(spark, source_dir)
+    return _assembled(Tables(spark, source_dir))
 
 
 def page_health(spark, source_dir):
@@ -495,13 +496,13 @@ def backfill(spark, source_dir, target_dir=None):
     from hiresight.plans.backfill import backfill_pages
     t = Tables(spark, source_dir)
     store = _new_store(spark, _target(spark, target_dir, "backfill"))
-    return backfill_pages(_assembled(spark, source_dir), _dims(t), store)
+    return backfill_pages(_assembled(t, daily=False), _dims(t), store)
 
 
 def _daily_page_run(t: Tables, store, root, load_date):
     from hiresight.plans.loads import LoadTables
     from hiresight.plans.backfill import daily_page_load
-    return daily_page_load(t.spark, _assembled(t.spark, t.folder), _dims(t), store,
+    return daily_page_load(t.spark, _assembled(t, daily=True, day=load_date), _dims(t), store,
                            LoadTables.under(root), load_date)
 
 
@@ -638,6 +639,13 @@ def extract_cards_stream(spark, source_dir, target_dir=None):
                                f"{root}/cards", f"{root}/checkpoint")
 
 
+def page_load_stream(spark, source_dir, target_dir=None):
+    """Load daily postings straight from pages as they land; the posting table so far."""
+    from hiresight.streaming.pages import run_page_load
+    t = Tables(spark, source_dir)
+    return run_page_load(spark, t.path("crawl_pages"), _dims(t), _target(spark, target_dir, "page-stream")).postings()
+
+
 def daily_load_stream(spark, source_dir, target_dir=None):
     """Run the daily load incrementally over the card feed; the posting table so far."""
     from hiresight.streaming.daily import run_daily_stream, stream_postings

@@ -78,3 +78,13 @@ def test_daily_page_load_matches_brute_force(spark, sf001):
     got = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
                   for r in jobs.daily_load(spark, sf001, target_dir=tempfile.mkdtemp()).collect())
     assert got == expected
+
+
+def test_assembled_postings_join_the_separately_extracted_tables(spark, sf001):
+    plan = jobs.page_plan(spark, sf001).withColumnRenamed("url", "page_url")
+    joined = (jobs.extract_cards(spark, sf001).dropna().join(plan, "page_url")
+              .join(jobs.extract_descriptions(spark, sf001), "job_url"))
+    columns = ["country", "position", "daily", "page_offset", "card_ord", "job_title", "job_location",
+               "company", "posted_text", "job_description", "job_url"]
+    got = Counter(map(tuple, jobs.assemble_postings(spark, sf001).select(*columns).collect()))
+    assert got and got == Counter(map(tuple, joined.select(*columns).collect()))

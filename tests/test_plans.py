@@ -1,11 +1,14 @@
 """Plan checks: Python only where markup or sketches are read, no cross
 products, and no single-partition exchange of the every-selection reports."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiresight import jobs
+from hiresight.functions.dates import from_day
 
 PYTHON_ALLOWED = {"page_plan", "extract_cards", "extract_descriptions", "assemble_postings",
                   "page_health", "approx_top_companies"}
@@ -44,3 +47,9 @@ def test_plan_shape(spark, sf001, name):
 def test_selection_filters_reach_the_scan(spark, sf001):
     plan = plan_of(jobs.top_companies(spark, sf001))
     assert "PushedFilters: [IsNotNull(position), IsNotNull(country), EqualTo(position,Data Analyst), EqualTo(country,Canada)" in plan
+
+
+def test_a_day_of_cards_or_pages_is_a_range_for_the_scan(spark, sf001):
+    day = from_day(F.col("fetched_at"), dt.date(2022, 7, 10))
+    for rows in (jobs.dedup_batch(spark, sf001), jobs.Tables(spark, sf001).crawl_pages.where(day)):
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(fetched_at,", plan_of(rows))

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiresight import jobs
+from hiresight.functions import html
+from hiresight.functions.dates import utc_date
 from hiresight.functions.skills import Lexicon
 from hiresight.plans.loads import Dimensions
 from hiresight.streaming.cards import run_card_extraction
 from hiresight.streaming.daily import run_daily_stream, stream_postings, stream_skill_counts
 from hiresight.streaming.hourly import run_hourly_counts
+from hiresight.streaming.pages import run_page_load
 
 
 def _land(spark, source, parts, name, order):
@@ -147,3 +150,46 @@ def test_card_extraction_stream_restart(spark, sf001):
     whole = jobs.extract_cards_stream(spark, sf001)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in whole.collect())
     assert got.select("page_id", "card_ord").distinct().count() == got.count()
+
+
+def test_page_load_joins_cards_and_descriptions_landing_in_any_order(spark, odd):
+    pages = spark.read.parquet(f"{odd}/crawl_pages.parquet")
+    # made up for the test: other descriptions of the same adverts, fetched a day earlier
+    earlier = pages.where("url like '%/viewjob%' and html is not null and page_id % 3 = 0").select(
+        (F.col("page_id") + 10**12).alias("page_id"), "url",
+        F.lit('<div class="job-description">SQL and\nPython</div>').alias("html"),
+        (F.col("fetched_at") - F.expr("interval 1 day")).alias("fetched_at"))
+    source = tempfile.mkdtemp(prefix="pages-")
+    pages.unionByName(earlier).write.parquet(f"{source}/crawl_pages.parquet")
+    files = _files(_land(spark, source, 3, "crawl_pages", [F.xxhash64("page_id", "url")])[1])
+    t = jobs.Tables(spark, odd)
+    dims = Dimensions(t.sites, t.search_terms, Lexicon.from_table(t.skill_terms))
+
+    searches = {r["url"]: (r["position"], r["country"]) for r in jobs.search_plan(spark, odd).where("daily").collect()}
+    rows = (spark.read.parquet(f"{source}/crawl_pages.parquet").where("html != ''")
+            .select("url", "html", "page_id", F.unix_micros("fetched_at").alias("at"), utc_date(F.col("fetched_at")))
+            .orderBy("at", "page_id").collect())
+    texts = {}
+    for url, markup, *_ in rows:
+        text = html.read_description(markup) if "/viewjob" in url else None
+        if text is not None:
+            texts.setdefault(url, text.replace("\n", " "))
+    expected = set()
+    for url, markup, _, _, day in rows:
+        search = searches.get(url.split("&start=")[0])
+        if search is None or "&start=1000" in url:
+            continue
+        for title, href, company, location, posted in html.read_cards(markup):
+            link = href and "/".join(url.split("/")[:3]) + href
+            if None not in (title, href, company, location, posted) and link in texts:
+                expected.add((*search, title, location, company, texts[link], link, day))
+    assert "SQL and Python" in {e[5] for e in expected}
+
+    folder = tempfile.mkdtemp(prefix="page-load-")
+    for landed in (files[:1], files):
+        _stage(landed, f"{folder}/in")
+        tables = run_page_load(spark, f"{folder}/in", dims, f"{folder}/out", max_files_per_trigger=1)
+    got = tables.postings().collect()
+    assert Counter(tuple(r)[1:9] for r in got) == Counter(expected)
+    assert len({r["id"] for r in got}) == len(got)
+    assert tables.audit.count() == len(files)
