@@ -101,8 +101,13 @@ def listed_under_selections(postings: DataFrame, sites: DataFrame,
 
 def selection_keys(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:
     """(position, country, id) of every selection's deduplicated rows; narrow
-    enough to checkpoint once and share between many reports."""
-    return first_keys(listed_under_selections(postings, sites, search_terms), SELECTION, DEDUP_KEYS)
+    enough to checkpoint once and share between many reports.
+
+    Each posting is hashed once, before it is listed under both of its selections."""
+    digest = "__dedup_key"
+    hashed = postings.select(*SELECTION, "id", key_digest(*DEDUP_KEYS).alias(digest))
+    return (listed_under_selections(hashed, sites, search_terms)
+            .groupBy(*SELECTION, digest).agg(F.min("id").alias("id")).drop(digest))
 
 
 def all_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame,
@@ -114,8 +119,13 @@ def all_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFram
     ``position`` and ``country`` name the selection, ``posting_country`` keeps
     the row's own country. ``kept`` may pass precomputed ``selection_keys``.
     """
-    listed = listed_under_selections(postings, sites, search_terms)
-    return dedup_first(listed, SELECTION, DEDUP_KEYS, kept=kept)
+    if kept is None:
+        kept = selection_keys(postings, sites, search_terms)
+    # at most two selections for each posting; whole rows are joined once and listed afterwards
+    chosen = kept.groupBy("position", "id").agg(F.collect_set("country").alias("__listed"))
+    rows = postings.withColumnRenamed("country", "posting_country").join(chosen, ["position", "id"])
+    return (rows.withColumn("country", F.explode("__listed")).drop("__listed")
+            .where((F.col("country") == F.col("posting_country")) | (F.col("country") == ALL_COUNTRIES)))
 
 
 def country_selections(postings: DataFrame, sites: DataFrame, search_terms: DataFrame) -> DataFrame:

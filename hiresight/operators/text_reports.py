@@ -6,6 +6,7 @@ plural folded into its singular when the selection also holds the singular,
 the 200 most frequent kept with weights relative to the first. Phrases: pairs
 of adjacent tokens (stop words excluded) scored by Dunning's log-likelihood
 ratio against the selection's own pair counts; high scores mark collocations.
+Texts are tokenised once: their counts are stored, and all totals come from these.
 All selection-wide quantities are aggregates joined back on the selection
 keys, so nothing is collected per selection into one task.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hiresight.functions.text import DEFAULT_STOP_WORDS, adjacent_pairs, tokens
 from hiresight.operators.rankings import round6, top_k
+from hiresight.session import materialize
 
 DEFAULT_PHRASE_THRESHOLD = 30.0
 #: Exceeded by chance for one term in a thousand.
@@ -36,7 +38,7 @@ def term_counts(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS) -> Data
     """Occurrences per term after stop words and plural folding."""
     toks = rows.select(*by, F.explode(tokens(F.col("job_description"))).alias("term"))
     kept = toks.where(~F.col("term").isin(list(stop)))
-    counts = kept.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(kept.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n")))
     singular = F.expr("substring(term, 1, length(term) - 1)")
     plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
     present = counts.select(*by, F.col("term").alias("singular"), F.lit(True).alias("has_singular"))
@@ -72,7 +74,7 @@ def description_phrases(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS,
              .select(*keys, F.col("p.first").alias("first"), F.col("p.second").alias("second")))
     stops = list(stop)
     kept = pairs.where(~F.col("first").isin(stops) & ~F.col("second").isin(stops))
-    k11 = kept.groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).cast("double").alias("k11"))
+    k11 = materialize(kept.groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).cast("double").alias("k11")))
     rows_t = k11.groupBy(*keys, "first").agg(F.sum("k11").alias("r"))
     cols_t = k11.groupBy(*keys, "second").agg(F.sum("k11").alias("c"))
     total = k11.groupBy(*keys).agg(F.sum("k11").alias("total"))
@@ -95,8 +97,8 @@ def distinctive_terms(rows: DataFrame, skill_terms: DataFrame, stop=DEFAULT_STOP
     in ``skill_terms``.
     """
     terms = F.explode(F.array_distinct(tokens(F.col("job_description")))).alias("term")
-    counts = (rows.select("position", terms).where(~F.col("term").isin(list(stop)))
-              .groupBy("position", "term").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(rows.select("position", terms).where(~F.col("term").isin(list(stop)))
+                         .groupBy("position", "term").agg(F.count(F.lit(1)).alias("n")))
     everywhere = counts.groupBy("term").agg(F.sum("n").alias("n_all"))
     # one row for each position
     totals = (rows.groupBy("position").agg(F.count(F.lit(1)).alias("total"))
