@@ -1,9 +1,10 @@
 """The main text of web pages.
 
-A page is cut into blocks of text. A first pass decides every block it can: markup
-that names its own purpose (an article, a menu, an advert) decides at once; other
-blocks are judged by their length and by the density of stop words and links. Short
-blocks stay open, and in a second pass take the label of the nearest decided blocks.
+A page is cut into blocks of text. A first pass judges every block by its length and
+by the density of stop words and links. Blocks that these leave open take, in a second
+pass, the label of the nearest decided blocks. Markup that names its own purpose is
+one input: menus, adverts and the like are no main text, and in an article it takes
+more to drop a block.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ toolbar widget widgets
 
 SHORT, LONG = 70, 200
 STOP_LOW, STOP_HIGH = 0.2, 0.3
-LINKED = 0.4
+#: Most of a block's text that may be links, elsewhere and in an article.
+LINKED, LINKED_IN_ARTICLE = 0.4, 0.8
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -136,38 +138,56 @@ def page_blocks(page: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
+def _judged(b: Block) -> bool | None:
+    """What a block's own text says of it; None where that is not enough."""
+    if b.furniture:
+        return False
+    if b.linked > (LINKED_IN_ARTICLE if b.article else LINKED) * len(b.text):
+        return None if b.article and b.heading else False
+    if len(b.text) < SHORT:
+        return None
+    words = b.text.lower().split()
+    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if stops < STOP_LOW:
+        return None if b.article else False  # in an article, also a table or a listing
+    return True if len(b.text) >= LONG and stops >= STOP_HIGH else None
+
+
+def _nearest(blocks: list[Block]) -> list[tuple[tuple[int, bool] | None, tuple[int, bool] | None]]:
+    """For each block, place and label of the last decided one up to it, and of the next."""
+    def seen(places: Iterable[int]) -> Iterator[tuple[int, bool] | None]:
+        last = None
+        for i in places:
+            last = (i, blocks[i].good) if blocks[i].good is not None else last
+            yield last
+
+    after = list(seen(range(len(blocks) - 1, -1, -1)))
+    return list(zip(seen(range(len(blocks))), reversed(after), strict=True))
+
+
+def _settle_articles(blocks: list[Block]) -> None:
+    """Keep the open blocks of articles, except those between dropped ones."""
+    for b, (before, after) in zip(blocks, _nearest(blocks), strict=True):
+        if b.good is None:
+            b.good = b.heading or not before or not after or before[1] or after[1]
+
+
 def label_blocks(blocks: list[Block]) -> None:
     """Decide which blocks belong to the main text."""
-    named = any(b.article and not b.furniture for b in blocks)
     for b in blocks:
-        if b.furniture or named:
-            b.good = b.article and not b.furniture
-            continue
-        words = b.text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        if b.linked > LINKED * len(b.text):
-            b.good = False
-        elif len(b.text) >= SHORT and stops < STOP_LOW:
-            b.good = False
-        elif len(b.text) >= LONG and stops >= STOP_HIGH:
-            b.good = True
-    decided = [b.good for b in blocks]
-    before, nearest = None, []
-    for i, good in enumerate(decided):
-        before = (i, good) if good is not None else before
-        nearest.append([before])
-    after = None
-    for i in range(len(blocks) - 1, -1, -1):
-        after = (i, decided[i]) if decided[i] is not None else after
-        nearest[i].append(after)
-    for i, b in enumerate(blocks):
+        b.good = _judged(b)
+    sure = [b for b in blocks if b.good]
+    # articles without running text, beside running text elsewhere, are teasers
+    if not sure or any(b.article for b in sure):
+        _settle_articles([b for b in blocks if b.article and not b.furniture])
+    for i, (b, near) in enumerate(zip(blocks, _nearest(blocks), strict=True)):
         if b.good is None:
-            near = [x for x in nearest[i] if x]
-            if b.heading and nearest[i][1]:
-                b.good = nearest[i][1][1]  # a heading belongs to what it stands over
-            elif near:
-                least = min(abs(x[0] - i) for x in near)
-                b.good = all(x[1] for x in near if abs(x[0] - i) == least)
+            found = [x for x in near if x]
+            if b.heading and near[1]:
+                b.good = near[1][1]  # a heading belongs to what it stands over
+            elif found:
+                least = min(abs(x[0] - i) for x in found)
+                b.good = all(x[1] for x in found if abs(x[0] - i) == least)
             else:
                 b.good = len(b.text) >= SHORT  # a page of undecided blocks only
 

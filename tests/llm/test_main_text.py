@@ -16,6 +16,12 @@ PAGES = [
     ("<article><script>if (a<b) '</p>'</script><p>a<!-- <p>no --> b</p><style>p{}</style>c</article>", "a b\nc"),
     (f"<div><a href=x>Home</a> <a href=y>News</a></div><h2>Title</h2><p>{LONG}</p><p>Short.</p><p>{LONG}</p>"
      "<div><a href=z>More of this and that</a></div><p>(c) us</p><div><a>Top</a></div>", f"Title\n{LONG}\nShort.\n{LONG}"),
+    # densities decide inside articles, too
+    (f"<article><h1><a href=x>Title</a></h1><p>3 May</p><p>{LONG}</p><p>x = 1</p><ul><li><a href=y>Ten more ports</a>"
+     "<li>or<li><a href=z>All ships</a></ul></article>", f"Title\n3 May\n{LONG}\nx = 1"),
+    # and outside of them
+    (f"<div><h2>Title</h2><p>{LONG}</p></div><div><a href=x>Home</a></div><article><p>Read this next</p></article>"
+     "<div><a href=y>Top</a></div>", f"Title\n{LONG}"),
 ]
 
 
