@@ -52,6 +52,11 @@ related replies respond search share sharing sidebar signup social sponsor spons
 toolbar widget widgets
 """.split())
 
+#: Names that also stand on wrappers of a whole page, as does a form.
+WRAPPER_WORDS = frozenset("login menu nav navbar navigation respond search sidebar signup toolbar widget widgets".split())
+#: Furniture for certain, in a count of the wrappers around a block.
+SURE = 1000
+
 SHORT, LONG = 70, 200
 STOP_LOW, STOP_HIGH = 0.2, 0.3
 #: Most of a block's text that may be links, elsewhere and in an article.
@@ -59,15 +64,21 @@ LINKED, LINKED_IN_ARTICLE = 0.4, 0.8
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Names that tell how a page is laid out, not what an element is for.
+_LAYOUT = re.compile(r"(?<![\w-])(?:no|has|with|without|hide|show)[-_][\w-]+|[\w-]+[-_](?:enabled|disabled|open|closed|on|off)(?![\w-])")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in DROPPED}
 
 
 @dataclass
 class Block:
-    """A run of text between block tags; ``good`` stays None while it is undecided."""
+    """A run of text between block tags; ``good`` stays None while it is undecided.
+
+    ``wrappers`` counts the elements around it that may be furniture or wrap the page.
+    """
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    wrappers: int = 0
     furniture: bool = False
     article: bool = False
     heading: bool = False
@@ -75,22 +86,32 @@ class Block:
     text: str = ""
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or (tag == "header" and not in_article):
-        return True
-    if not attributes:
-        return False
-    names = " ".join(_NAMES.findall(attributes)).lower()
-    if tag not in ("body", "html") and not FURNITURE_WORDS.isdisjoint(re.findall(r"[a-z]+", names)):
-        return True
-    return bool(_HIDDEN.search(attributes))
+def _furniture(tag: str, attributes: str, in_article: bool) -> int:
+    """0 for no furniture, 1 for what may also wrap a page, ``SURE`` for other furniture."""
+    if (tag in FURNITURE and tag != "form") or (tag == "header" and not in_article):
+        return SURE
+    found = set()
+    if attributes:
+        if _HIDDEN.search(attributes):
+            return SURE
+        if tag not in ("body", "html"):
+            names = _LAYOUT.sub(" ", " ".join(_NAMES.findall(attributes)).lower())
+            found = FURNITURE_WORDS.intersection(re.findall(r"[a-z]+", names))
+    return SURE if found - WRAPPER_WORDS else int(bool(found) or tag == "form")
+
+
+def _around(tag: str, attributes: str, wrappers: int, in_article: bool) -> int:
+    """The count of ``wrappers`` inside an element that stands in so many."""
+    if tag == "main" or (tag == "article" and wrappers < SURE):
+        wrappers = 0  # it says itself that it is no furniture
+    return wrappers + _furniture(tag, attributes, in_article)
 
 
 def page_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page, in page order."""
     blocks, block, links = [], Block(), 0
-    #: Open containers: tag, whether furniture, whether article (each with those around it).
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    #: Open containers: tag, count of wrappers, whether article (each with those around it).
+    around: list[tuple[str, int, bool]] = [("", 0, False)]
 
     def say(raw: str) -> None:
         if raw:
@@ -99,11 +120,11 @@ def page_blocks(page: str) -> list[Block]:
             if links:
                 block.linked += len(text)
 
-    def begin(furniture: bool, heading: bool) -> None:
+    def begin(wrappers: int, heading: bool) -> None:
         nonlocal block
         if block.parts:
             blocks.append(block)
-        block = Block(furniture=furniture, article=around[-1][2], heading=heading)
+        block = Block(wrappers=wrappers, article=around[-1][2], heading=heading)
 
     at = 0
     while found := _TAG.search(page, at):
@@ -119,9 +140,9 @@ def page_blocks(page: str) -> list[Block]:
             block.parts.append(" ")
         elif tag in BLOCKS:
             links = 0
-            _, furniture, article = around[-1]
+            _, wrappers, article = around[-1]
             if tag in LEAVES:
-                begin(furniture or (not closing and _is_furniture(tag, attributes, article)),
+                begin(wrappers + (0 if closing else _furniture(tag, attributes, article)),
                       not closing and tag[0] == "h")
                 continue
             if closing:
@@ -129,13 +150,27 @@ def page_blocks(page: str) -> list[Block]:
                 if depth:
                     del around[depth:]
             else:
-                around.append((tag, furniture or _is_furniture(tag, attributes, article), article or tag in ARTICLE))
+                around.append((tag, _around(tag, attributes, wrappers, article), article or tag in ARTICLE))
             begin(around[-1][1], False)
     say(page[at:])
-    begin(False, False)
+    begin(0, False)
     for b in blocks:
         b.text = " ".join("".join(b.parts).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _unwrap(blocks)
+    return blocks
+
+
+def _unwrap(blocks: list[Block]) -> None:
+    """Set what is furniture: all that has more wrappers than most of the running text."""
+    running = {0: 0} | {b.wrappers: 0 for b in blocks if b.wrappers < SURE}
+    if len(running) > 1:
+        for b in blocks:
+            if b.wrappers in running and _judged(b):
+                running[b.wrappers] += len(b.text)
+    page = max(running, key=lambda n: (running[n], -n))
+    for b in blocks:
+        b.furniture = b.wrappers > page
 
 
 def _judged(b: Block) -> bool | None:

@@ -22,6 +22,13 @@ PAGES = [
     # and outside of them
     (f"<div><h2>Title</h2><p>{LONG}</p></div><div><a href=x>Home</a></div><article><p>Read this next</p></article>"
      "<div><a href=y>Top</a></div>", f"Title\n{LONG}"),
+    # wrappers of the whole page
+    (f"<form id=page><div class=nav><a href=x>Home</a></div><div><h2>Title</h2><p>{LONG}</p></div>"
+     f"<div class=comments><p>{LONG}</p></div></form>", f"Title\n{LONG}"),
+    (f"<div class='layout no-sidebar'><h2>Title</h2><p>{LONG}</p></div>", f"Title\n{LONG}"),
+    (f"<div class='sidebar-page'><h2>Title</h2><p>{LONG}</p><form>Search<input></form></div>", f"Title\n{LONG}"),
+    ("<form><nav>x</nav><article><h1>A</h1><p>b</p></article></form>", "A\nb"),
+    (f"<div class=related><article><p>{LONG}</p></article></div><div class='cookie-notice'>{LONG}</div>", ""),
 ]
 
 
