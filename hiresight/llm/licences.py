@@ -72,10 +72,19 @@ RULES = [
     ("reserved", "all rights reserved"),
 ]
 
-#: Every known sentence holds one of these.
-TRIGGERS = "(?i)licen[sc]e|permi|rights reserved|public domain|warranty|redistribution"
+GRANTED = "(?:released|licensed|distributed|available|published) under"
 GRANT = (r"^(?:this |the )?(?:work|software|program|file|text|document|project|code|content)? ?(?:is |are )?"
-         r"(?:released|licensed|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?")
+         rf"{GRANTED} (?:the )?(?:terms of )?(?:the )?")
+
+
+def _beginnings(words: int = 9) -> str:
+    """A pattern for the first words of every known sentence, as they stand in texts."""
+    first = {" ".join(x.split()[:words]) for x in SENTENCES if not x.startswith("licensed under ")}
+    return "|".join([GRANTED, *sorted(first)]).replace(" ", r"[^\p{L}\p{N}]+")
+
+
+#: Every known sentence holds one of these, in each wording of a grant.
+TRIGGERS = f"(?i)(?:{_beginnings()})"
 
 
 def normalised(sentence: Column) -> Column:

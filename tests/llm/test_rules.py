@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from hiresight.llm.licences import find_licences
+from hiresight.llm.licences import SENTENCES, find_licences
 from hiresight.llm.quality_rules import apply_quality_rules
 
 PROSE = "The town lies on a river and has a small harbour, which is closed in winter."
@@ -65,5 +65,15 @@ def test_licences_follow_the_longest_rule(documents):
                      7: ["MIT", "all rights reserved"]}
 
 
+def test_every_known_sentence_is_found_in_each_wording(documents):
+    wordings = ["Licensed under ", "This work is released under the ", "Published under ", "The text is available under the terms of the ",
+                "Distributed under the "]
+    cases = [(s.replace("licensed under ", w), i) for s, i in SENTENCES.items()
+             for w in (wordings if s.startswith("licensed under ") else [""])]
+    found = {r.doc_id: r.licence_sentences for r in find_licences(
+        documents([(k, f"{PROSE}\n{s.capitalize()}.") for k, (s, _) in enumerate(cases)])).collect()}
+    assert found == {k: [i] for k, (_, i) in enumerate(cases)}
+
+
 def test_empty_tables_stay_empty(documents):
     assert apply_quality_rules(documents([])).count() == find_licences(documents([])).count() == 0
