@@ -65,6 +65,72 @@ def test_licences_follow_the_longest_rule(documents):
                      7: ["MIT", "all rights reserved"]}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+BSD_2 = """Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+BSD_AS_IS = """
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED."""
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+
+
+def test_standard_texts_and_notices(documents):
+    cases = [
+        (MIT, ["MIT"]), (f"MIT License\n\nCopyright (c) A. Person\n{MIT}", ["MIT"]), (MIT.replace("\n", " "), ["MIT"]),
+        ("\n".join(f" * {x}" for x in MIT.split("\n")), ["MIT"]),
+        (BSD_2 + BSD_AS_IS, ["BSD-2-Clause"]), (BSD_2 + BSD_NAMES + BSD_AS_IS, ["BSD-3-Clause"]),
+        (GPL.format(";", ";", 2), ["GPL-2.0"]), (GPL.format(":", ",", 3), ["GPL-3.0"]),
+        (GPL.format(":", ",", 3).replace("General", "Affero General"), ["AGPL-3.0"]),
+        (GPL.format(";", ";", "2.1").replace("General", "Lesser General"), ["LGPL-2.1"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]), (APACHE, ["Apache-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.", ["CC-BY-SA-4.0"]),
+        ("A title\nReleased under the MIT Licence\nAnother line", ["MIT"]),
+    ]
+    found = {r.doc_id: r.licences for r in find_licences(documents([(i, t) for i, (t, _) in enumerate(cases)])).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_every_known_sentence_is_found_in_each_wording(documents):
     wordings = ["Licensed under ", "This work is released under the ", "Published under ", "The text is available under the terms of the ",
                 "Distributed under the "]
