@@ -20,9 +20,9 @@ from hiresight.llm.storage import stored
 from hiresight.session import ship_package
 from hiresight.sources.tables import table_path
 
-#: The web crawl gives way a little to all other sources; no document is taken twice.
+#: The web crawl gives way to all other sources where it exceeds its weight; these stay
+#: whole, and no document is taken twice.
 WEIGHTS = {("crawl",): 0.3, ("general",): 0.7}
-BUDGET_SHARE = 0.9
 
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
@@ -50,8 +50,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that crawled and other sources meet their weights."""
-    return mix_sources(docs, DOMAINS, WEIGHTS, budget_share=BUDGET_SHARE, epochs=1).select(*docs.columns)
+    """Drop crawled documents beyond the weight of the crawl."""
+    return mix_sources(docs, DOMAINS, WEIGHTS, keep="general", epochs=1).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,6 +68,17 @@ def leaf_budgets(tokens: Mapping[Path, int], weights: Mapping[Path, float], budg
     return {leaf: budgets[leaf] for leaf in tokens}
 
 
+def budget_keeping(tokens: Mapping[Path, int], weights: Mapping[Path, float], domain: str) -> float:
+    """The largest budget, of one epoch, in which ``domain`` is whole and no other exceeds its weight.
+
+    Where the others have less than their weights, or ``domain`` has nothing to weigh
+    them against, that is all tokens.
+    """
+    total, kept = sum(tokens.values()), sum(n for leaf, n in tokens.items() if leaf[0] == domain)
+    share = weights[domain,] / sum(w for node, w in weights.items() if len(node) == 1)
+    return min(total, kept / share) if kept else total
+
+
 def _count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
@@ -85,11 +96,11 @@ def _order(seed: int, epoch: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[Path, float], budget_share: float = 1.0,
-                epochs: int = 2, seed: int = 0, tokenizer: str | None = None) -> DataFrame:
+                epochs: int = 2, seed: int = 0, tokenizer: str | None = None, keep: str | None = None) -> DataFrame:
     """The documents of ``docs`` that fill the budget, with their ``domain`` and ``epoch``.
 
     The budget is ``budget_share`` of all tokens (ids and one end id for each
-    document). ``domains`` maps sources to domains, others are ``general``.
+    document), or with ``keep`` what ``budget_keeping`` that domain gives. ``domains`` maps sources to domains, others are ``general``.
     ``weights`` gives the weights of tree nodes, such as ``("web",)`` or ``("web",
     "en")``. A leaf takes documents in order until its budget is met, so it may exceed
     it by part of one document; one that needs more than all its documents takes them
@@ -109,7 +120,8 @@ def mix_sources(docs: DataFrame, domains: Mapping[str, str], weights: Mapping[Pa
     # one row for each source of the tree
     sizes = sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("docs")).collect()
     tokens = {tuple(r[x] for x in LEVELS): r["tokens"] for r in sizes}
-    budgets = leaf_budgets(tokens, weights, budget_share * sum(tokens.values()), epochs)
+    budget = budget_keeping(tokens, weights, keep) if keep else budget_share * sum(tokens.values())
+    budgets = leaf_budgets(tokens, weights, budget, epochs)
 
     rows = []
     for r in sizes:

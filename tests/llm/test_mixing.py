@@ -1,7 +1,7 @@
 """Source mixing: budgets of the tree, and the documents that fill them."""
 import pytest
 
-from hiresight.llm.mixing import leaf_budgets, mix_sources, share_out
+from hiresight.llm.mixing import budget_keeping, leaf_budgets, mix_sources, share_out
 
 
 def test_shortages_go_to_siblings_by_weight():
@@ -17,6 +17,12 @@ def test_siblings_take_a_shortage_before_other_branches():
     assert leaf_budgets(tokens, weights, 400, 1) == {("x", "en", "s"): 10, ("x", "en", "t"): 90, ("y", "en", "s"): 300}
 
 
+@pytest.mark.parametrize(("crawl", "general", "budget"), [(5, 95, 100), (30, 70, 100), (65, 35, 50), (10, 0, 10)])
+def test_a_kept_domain_sets_the_budget(crawl, general, budget):
+    tokens = {("crawl", "en", "s"): crawl, ("general", "en", "t"): general}
+    assert budget_keeping(tokens, {("crawl",): 0.3, ("general",): 0.7}, "general") == pytest.approx(budget)
+
+
 @pytest.fixture
 def corpus(spark, documents):
     rows = [(i, "word " * (1 + i % 7), "en" if i % 3 else None, "web" if i % 2 else "books", 0) for i in range(600)]
