@@ -30,6 +30,16 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumns({"text": F.col(text), "n_chars": F.char_length(text).cast("long")})
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the least row of each repeated ``doc_id``; rows with a null one stay."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    rest = F.struct(*[c for c in docs.columns if c != "doc_id"])
+    least = named.groupBy("doc_id").agg(F.min(rest).alias("_row")).select("doc_id", "_row.*").select(*docs.columns)
+    return stored(least.unionByName(docs.where("doc_id is null")), "distinct-ids")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and failed lines from the others."""
     judged = apply_quality_rules(docs).where("kept")
@@ -37,13 +47,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and those without an id."""
+    docs = _one_row_per_id(docs)
     groups = near_duplicate_groups(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return first.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of nothing else go."""
+    docs = _one_row_per_id(docs)
     left = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
     cut = docs.join(left, "doc_id", "left").where("kept_text is null or kept_text != ''")
     return _with_text(cut.withColumn("kept_text", F.coalesce("kept_text", "text")), "kept_text").select(*docs.columns)
