@@ -22,30 +22,40 @@ LEAST_LEFT = 0.5
 WINDOW = 5
 
 SYMBOLS = "#*$%&|<>"
-#: Marks of page furniture: a separator of menu entries, or a word that ends in several
-#: symbols or in several exclamation or question marks.
-MARKS = r"[|»›•·→]|[#*$%&<>^~=_+]{2,}(?=\s|$)|[!?]{2,}(?=\s|$)"
-#: A line fails with a mark for every so many characters, or more.
+#: Marks of page furniture: a separator between menu entries, or a word that ends in several
+#: symbols or in several exclamation or question marks. A bullet or heading mark before a
+#: line, a closing quotation mark and emphasis (**so**) are none.
+MARKS = r"(?=[|»›•·→#*$%&<>^~=_+!?])(?:" + "|".join([
+    r"\|(?<=\S\s{0,3}.)(?=\s*\S)", r"[»›•·→](?<=\S\s{1,3}.)(?=\s+\S)(?<!«[^»]{0,200}»)",
+    r"[#*$%&<>^~=_+](?<=[\p{L}\p{N}][.,;:!?]{0,2}.)[#*$%&<>^~=_+]+(?=\s|$)(?<!(?<!\S)(?:\*\*|__|~~)[^*_~]{1,80}[*_~]{2})",
+    r"[!?]{2,}(?=\s|$)"]) + ")"
+#: A line fails with several marks, at least one for every so many characters.
 CHARS_PER_MARK = 25
-#: Longest line that counts as a notice when it holds a phrase below.
+SEVERAL = 2
+#: Longest line that counts as a notice when phrases below are most of it.
 NOTICE_CHARS = 200
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = [
-    "accept all cookies", "this site uses cookies", "we use cookies", "cookie policy", "privacy policy",
-    "terms of use", "terms of service", "enable javascript", "sign up for our newsletter",
-    "subscribe to our newsletter", "share this article", "click here to", "skip to content", "back to top",
+    "accept all cookies", "this (?:web)?site uses cookies",
+    "we use cookies(?: to (?:analy[sz]e|deliver|enhance|ensure|give|improve|offer|personali[sz]e|provide) [^.!?]*)?",
+    "by (?:continuing|using) [^.!?]{1,80} you (?:accept|agree|consent)[^.!?]*", "cookie policy", "privacy policy",
+    "terms of use", "terms of service", "(?:please )?enable javascript(?: in your browser| to [^.!?]*)?",
+    "sign up for our newsletter", "subscribe to our newsletter", "share this article(?: (?:on|with) [^.!?]*)?",
+    "^click here to [^.!?]*", "click here to", "skip to content", "back to top",
 ]
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is page furniture rather than prose.
 
-    *Punctuation and navigation*: it holds too many ``MARKS`` for its length.
-    *Boilerplate*: it is short and holds one of the phrases of ``BOILERPLATE``.
+    *Punctuation and navigation*: it holds several ``MARKS``, too many for its length.
+    *Boilerplate*: it is short, and more than half of it are phrases of ``BOILERPLATE``.
     """
-    marked = CHARS_PER_MARK * F.regexp_count(line, F.lit(MARKS)) >= F.char_length(line)
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (F.char_length(line) > 0) & (marked | ((F.char_length(line) <= NOTICE_CHARS) & phrase))
+    marked = given(F.regexp_count(line, F.lit(MARKS)), lambda n: (n >= SEVERAL) & (CHARS_PER_MARK * n >= F.char_length(line)))
+    phrases = "|".join(BOILERPLATE)
+    rest = F.char_length(F.regexp_replace(F.lower(line), phrases, ""))
+    return (F.char_length(line) > 0) & (marked | (
+        (F.char_length(line) <= NOTICE_CHARS) & (2 * rest < F.char_length(line))))
 
 
 def repeated_words(tokens: Column, window: int = WINDOW) -> Column:

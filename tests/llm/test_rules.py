@@ -53,6 +53,15 @@ def test_failed_lines_go_and_documents_of_them_are_rejected(documents, text, kep
     assert (row.kept, row.clean_text) == (kept, clean)
 
 
+def test_clean_short_lines_stay(documents):
+    clean = ["« Oui », dit-il.", "Viens ! »", "« Oui » et « non » ou rien", "## History", "• Two eggs", "Really?!", "**Note** it **well**",
+             "The court held that the privacy policy of the shop did not bind its guests.", "a → b"]
+    noise = ["Home » News » Sport", "Home|News|Sport", "BUY!! NOW!!", "Privacy policy | Terms of use", "Read our privacy policy",
+             "We use cookies to give you the best experience on our site.", "the$$$ town*** is###"]
+    row = apply_quality_rules(documents([(1, "\n".join([PROSE, PROSE[4:], *clean, *noise]))])).first()
+    assert row.clean_text.split("\n") == [PROSE, PROSE[4:], *clean]
+
+
 def test_licences_follow_the_longest_rule(documents):
     apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\n"
               "you may not use this file except in compliance with the License.\n"
