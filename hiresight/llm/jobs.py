@@ -12,6 +12,7 @@ from hiresight.llm.mixing import mix_sources
 from hiresight.llm.near_duplicates import near_duplicate_groups
 from hiresight.llm.neighbours import nearest_neighbours
 from hiresight.llm.packing import pack_documents
+from hiresight.llm.pieces import decode_pieces, encode_pieces
 from hiresight.llm.quality_model import held_out, score_quality, train_quality_model
 from hiresight.llm.quality_rules import apply_quality_rules
 from hiresight.llm.repeated_passages import remove_repeated_passages
@@ -42,6 +43,15 @@ def tokenised_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_file_index(_read(spark, source_dir, "documents"))
 
 
+def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's piece ids, with the end id, and the text they decode to, as digests."""
+    encoded = encode_pieces(_read(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
+    return decode_pieces(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licences that each document states."""
     return find_licences(_read(spark, source_dir, "documents")).select("doc_id", "licence_sentences", "licences")
