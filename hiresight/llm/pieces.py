@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ from sentencepiece import SentencePieceProcessor
 
 #: Parts of texts, and pairs of pieces, that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Rows whose texts are converted together.
+ROWS = 100
 SPACE = "▁"
 
 
@@ -56,7 +59,7 @@ class PieceEncoder:
         alone = "".join(re.escape(chr(i)) for i in range(32) if chr(i) not in used)
         self.parts = re.compile("(?s).+" if crossing or not alone else
                                 f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -91,14 +94,14 @@ class PieceEncoder:
             last[end], done = piece, end
         return last
 
-    def ids_of_part(self, text: str) -> list[int]:
+    def ids_of_part(self, text: str) -> bytes:
         last, end, ids = self.last_pieces(text), len(text), []
         while end:
             piece = last[end - 1]
             end -= len(piece)
             known = self.id_of.get(piece)
             ids += reversed(self.ids_outside(piece)) if known is None else (known,)
-        return ids[::-1]
+        return np.array(ids[::-1], np.int32).tobytes()
 
     def ids_outside(self, character: str) -> list[int]:
         """The ids of a character that the model lacks: those of its bytes, or the unknown one."""
@@ -106,18 +109,18 @@ class PieceEncoder:
         unknown = self.library.unk_id()
         return [unknown] if unknown in spelled else spelled
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, without a begin or end id."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, without a begin or end id, as 32-bit integers."""
         parts, known = self.parts.findall(self.library.normalize(text)), self.known
-        ids: list[int] = []
-        for part in parts:
-            found = known.get(part)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[part] = self.ids_of_part(part)
-            ids += found
-        return ids
+        try:
+            return b"".join([known[part] for part in parts])
+        except KeyError:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            for part in parts:
+                if part not in known:
+                    known[part] = self.ids_of_part(part)
+            return b"".join([known[part] for part in parts])
 
 
 @lru_cache(maxsize=2)
@@ -126,16 +129,25 @@ def encoder(model: str) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, convert) -> DataFrame:
-    """``df`` with column ``name``, made from the values of ``source`` in Arrow batches."""
+@lru_cache(maxsize=2)
+def decoder(model: str) -> SentencePieceProcessor:
+    """This worker's library object for a model file."""
+    return SentencePieceProcessor(model_file=model)
+
+
+def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType,
+                 convert: Callable[[list], pa.Array]) -> DataFrame:
+    """``df`` with column ``name``, made from the values of ``source`` a few rows at a time."""
     at = df.columns.index(source)
     kept = [i for i, c in enumerate(df.columns) if c != name]
     names = [df.columns[i] for i in kept] + [name]
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array([convert(value) for value in batch.column(at).to_pylist()], arrow)
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], made], names)
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                made = convert(rows.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*[rows.column(i) for i in kept], made], names)
 
     schema = T.StructType([*[df.schema.fields[i] for i in kept], T.StructField(name, kind)])
     return df.mapInArrow(add, schema)
@@ -152,11 +164,14 @@ def encode_pieces(docs: DataFrame, model: str | None = None, end: bool = True) -
     """
     path = model or default_model()
 
-    def ids(text: str | None) -> list[int]:
+    def ids(texts: list[str | None]) -> pa.Array:
         known = encoder(path)
-        return known.encode(text or "") + [known.library.eos_id()] * end
+        last = np.array([known.library.eos_id()] * end, np.int32).tobytes()
+        encoded = [known.encode(text or "") + last for text in texts]
+        places = np.cumsum([0, *[len(e) // 4 for e in encoded]]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
-    return _with_column(docs, "text", "ids", T.ArrayType(T.IntegerType()), pa.list_(pa.int32()), ids)
+    return _with_column(docs, "text", "ids", T.ArrayType(T.IntegerType()), ids)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
@@ -167,7 +182,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """
     path = model or default_model()
 
-    def text(ids: list[int] | None) -> str:
-        return encoder(path).library.decode(ids) if ids else ""
+    def texts(encoded_texts: list[list[int] | None]) -> pa.Array:
+        library = decoder(path)
+        return pa.array([library.decode(ids) if ids else "" for ids in encoded_texts], pa.string())
 
-    return _with_column(encoded, "ids", "decoded", T.StringType(), pa.string(), text)
+    return _with_column(encoded, "ids", "decoded", T.StringType(), texts)

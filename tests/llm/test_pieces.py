@@ -1,4 +1,5 @@
 """Piece ids against the library's own encoding of whole texts."""
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,14 +14,14 @@ TEXTS = ["", None, " ", "  two  spaces ", "a\n\n b\t", "line\r\nend", "▁ and 
 @pytest.mark.parametrize("text", [t for t in TEXTS if t])
 def test_ids_are_those_of_the_library(text):
     known = encoder(default_model())
-    assert known.encode(text) == known.library.encode(text)
+    assert np.frombuffer(known.encode(text), np.int32).tolist() == known.library.encode(text)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.one_of(st.text(max_size=60), st.text("ab ▁\n=-", max_size=80), st.text("thein ", max_size=80)))
 def test_ids_of_any_text_are_those_of_the_library(text):
     known = encoder(default_model())
-    assert known.encode(text) == known.library.encode(text)
+    assert np.frombuffer(known.encode(text), np.int32).tolist() == known.library.encode(text)
 
 
 def test_documents_are_encoded_and_decoded_whole(spark, documents):
