@@ -25,6 +25,10 @@ from hiresight.functions.dims import collect_bounded
 _SPECIAL_LOWER_FROM = "İΣ"
 _SPECIAL_LOWER_TO = "iσ"
 
+#: The family whose terms apply to positions that are not configured.
+DEFAULT_FAMILY = "eng"
+
+
 def _empty():
     return F.array().cast("array<string>")
 
@@ -73,11 +77,12 @@ def match_terms(lowered: Column, terms: list[str]) -> Column:
 
 
 def technical_tags(lowered: Column, family: Column, lexicon: Lexicon) -> Column:
-    """Technical terms of the row's family; null when the family is unknown."""
-    expr = F.when(family.isNull(), F.lit(None).cast("array<string>"))
+    """Technical terms of the row's family, found in the folded description; never null."""
+    family = F.coalesce(family, F.lit(DEFAULT_FAMILY))
+    found = F.when(F.lit(False), _empty())
     for fam, terms in lexicon.technical.items():
-        expr = expr.when(family == F.lit(fam), match_terms(lowered, terms))
-    return expr.otherwise(_empty())
+        found = found.when(family == F.lit(fam), match_terms(lowered, terms))
+    return F.coalesce(found, _empty())
 
 
 def soft_tags(lowered: Column, lexicon: Lexicon) -> Column:
@@ -92,7 +97,7 @@ def with_fresh_tags(df: DataFrame, search_terms: DataFrame, lexicon: Lexicon,
     """Add (or replace) the technical and soft tag columns computed from the text.
 
     The position's family comes from ``search_terms`` through a literal map; a
-    position not listed there has no family and gets null technical tags.
+    position not listed there gets the terms of ``DEFAULT_FAMILY``.
     """
     from hiresight.functions.dims import literal_map
 
