@@ -27,12 +27,3 @@ def tokens(text: Column) -> Column:
     raw = F.regexp_extract_all(fold_case(text), F.lit(TOKEN_PATTERN), 0)
     stripped = F.transform(raw, lambda t: F.regexp_replace(t, "'s$", ""))
     return F.filter(stripped, lambda t: ~t.rlike(r"^\p{N}+$"))
-
-
-def adjacent_pairs(toks: Column) -> Column:
-    """Array of (first, second) structs for adjacent tokens."""
-    n = F.size(toks)
-    firsts = F.slice(toks, 1, F.greatest(n - 1, F.lit(0)))
-    seconds = F.slice(toks, 2, F.greatest(n - 1, F.lit(0)))
-    return F.when(n >= 2, F.arrays_zip(firsts.alias("first"), seconds.alias("second"))) \
-        .otherwise(F.array().cast("array<struct<first:string,second:string>>"))

@@ -516,24 +516,50 @@ def daily_load(spark, source_dir, load_date=None, target_dir=None):
 
 
 def load_and_report(spark, source_dir, load_date=None, target_dir=None):
-    """Load one day's pages, rebuild all reports from the loaded table, and show per
-    selection the rows loaded and the posting counts without and with them."""
-    from hiresight.operators.selection import listed_under_selections
-    from hiresight.plans.loads import DEFAULT_LOAD_DATE, daily_load_id
+    """Load one day's pages, bring the reports in line with the loaded table, and show per
+    selection the rows loaded and the posting counts without and with them.
+
+    Where the reports exist, only selections are read that the load has rows in, or had
+    before it was run again.
+    """
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE, counts_around_load, daily_load_id
+    from hiresight.session import materialize
     t = Tables(spark, source_dir)
     day = load_date or DEFAULT_LOAD_DATE
     root = _target(spark, target_dir, "load-and-report")
     store = t.posting_store(root).create_if_absent()
-    appended = _daily_page_run(t, store, root, day).appended
-    written = _write_all_reports(t, store.read(), f"{root}/reports")
-    loaded = (listed_under_selections(appended, t.sites, t.search_terms)
-              .groupBy(*SEL).agg(F.count(F.lit(1)).alias("rows_loaded")))
-    before = reports.posting_count(
-        all_selections(store.read_without(daily_load_id(day)), t.sites, t.search_terms), SEL)
-    return (written["posting_count"].withColumnRenamed("n", "postings_after")
-            .join(before.withColumnRenamed("n", "postings_before"), SEL, "left").join(loaded, SEL, "left")
-            .select(*SEL, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                            for c in ("rows_loaded", "postings_before")], "postings_after"))
+    before = materialize(counts_around_load(store, daily_load_id(day), t.sites, t.search_terms))
+    _daily_page_run(t, store, root, day)
+    counts = materialize(counts_around_load(store, daily_load_id(day), t.sites, t.search_terms))
+    written = _refresh_all_reports(t, store.read(), f"{root}/reports", before.select(*SEL).union(counts.select(*SEL)))
+    return (written["posting_count"].join(counts, SEL, "left")
+            .select(*SEL, F.coalesce("load_rows", F.lit(0)).cast("bigint").alias("rows_loaded"),
+                    F.coalesce("without_load", "n").alias("postings_before"), F.col("n").alias("postings_after")))
+
+
+def withdraw_load(spark, source_dir, load_date=None, target_dir=None):
+    """Take one day's load out of the posting table, bring the reports in line with what
+    remains, and show per selection the rows removed and the posting counts around that.
+
+    A table that is new first gets the daily loads of the whole card feed, one for each day.
+    """
+    from hiresight.plans.loads import DEFAULT_LOAD_DATE, counts_around_load, daily_load_id
+    from hiresight.session import materialize
+    t = Tables(spark, source_dir)
+    load_id = daily_load_id(load_date or DEFAULT_LOAD_DATE)
+    root = _target(spark, target_dir, "withdraw-load")
+    store = t.posting_store(root)
+    if not store.exists():
+        store.create_if_absent()
+        loaded = daily_load_stream(spark, source_dir, f"{root}/stream")
+        store.append_loads(loaded.withColumn("id", F.col("id") + store.max_id())
+                           .withColumn("load_id", F.concat(F.lit("daily-"), F.col("date_posted").cast("string"))))
+    counts = materialize(counts_around_load(store, load_id, t.sites, t.search_terms))
+    store.withdraw_load(load_id)
+    written = _refresh_all_reports(t, store.read(), f"{root}/reports", counts.select(*SEL))
+    return (written["posting_count"].join(counts, SEL, "left")
+            .select(*SEL, F.coalesce("load_rows", F.lit(0)).cast("bigint").alias("rows_removed"),
+                    F.coalesce("with_load", "n").alias("postings_before"), F.col("n").alias("postings_after")))
 
 
 # ------------------------------------------------------------ description text
@@ -609,24 +635,42 @@ def market_summary(spark, source_dir, position=POSITION, country=COUNTRY,
     return nest(tables)
 
 
-def _write_all_reports(t: Tables, postings: DataFrame, target: str, start=reports.COLLECTION_START,
-                       as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Write every selection's report tables from ``postings``; the tables read back, by name."""
-    from hiresight.plans.market import read_reports, report_tables, write_reports
+def _report_tables(t: Tables, postings: DataFrame, grid: DataFrame, start=reports.COLLECTION_START,
+                   as_of=reports.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The report tables of the selections in ``grid``, from ``postings``."""
+    from hiresight.plans.market import report_tables
     from hiresight.operators.selection import selection_keys
     from hiresight.session import materialize
-    kept = materialize(selection_keys(postings, t.sites, t.search_terms))
-    rows = all_selections(postings, t.sites, t.search_terms, kept=kept)
-    tables = report_tables(rows, _grid(t.spark, t.folder), t.salaries, start, as_of)
-    return read_reports(t.spark, write_reports(tables, target))
+    kept = selection_keys(postings, t.sites, t.search_terms).join(grid.select(*SEL), SEL, "left_semi")
+    rows = all_selections(postings, t.sites, t.search_terms, kept=materialize(kept))
+    return report_tables(rows, grid, t.salaries, start, as_of)
+
+
+def _refresh_all_reports(t: Tables, postings: DataFrame, target: str, changed: DataFrame) -> dict[str, DataFrame]:
+    """Bring the report tables under ``target`` in line with ``postings``, of which only the
+    ``changed`` selections differ; the tables read back, by name. Absent ones are written whole."""
+    from hiresight.functions.dims import collect_bounded
+    from hiresight.plans.market import REPORTS, read_reports, refresh_reports, reports_complete, write_reports
+    grid = _grid(t.spark, t.folder)
+    if not reports_complete(t.spark, REPORTS, target):
+        return read_reports(t.spark, write_reports(_report_tables(t, postings, grid), target))
+    # at most one row for each selection
+    picked = [tuple(r) for r in collect_bounded(changed.distinct())]
+    if picked:
+        chosen = t.spark.createDataFrame(picked, "position string, country string")
+        affected = postings.where(F.col("position").isin(sorted({position for position, _ in picked})))
+        tables = _report_tables(t, affected, grid.join(chosen, SEL, "left_semi"))
+        refresh_reports(t.spark, tables, chosen, target)
+    return read_reports(t.spark, {name: f"{target}/{name}" for name in REPORTS})
 
 
 def market_report_all(spark, source_dir, target_dir=None, start=reports.COLLECTION_START,
                       as_of=reports.DEFAULT_AS_OF):
     """Write the report tables of all 154 selections; one nested row per selection."""
-    from hiresight.plans.market import nest
+    from hiresight.plans.market import nest, read_reports, write_reports
     t = Tables(spark, source_dir)
-    return nest(_write_all_reports(t, t.postings, _target(spark, target_dir, "market-reports"), start, as_of))
+    tables = _report_tables(t, t.postings, _grid(spark, source_dir), start, as_of)
+    return nest(read_reports(spark, write_reports(tables, _target(spark, target_dir, "market-reports"))))
 
 
 # ------------------------------------------------------------------ streaming

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiresight.functions.text import DEFAULT_STOP_WORDS, adjacent_pairs, tokens
+from hiresight.functions.text import DEFAULT_STOP_WORDS, tokens
 from hiresight.operators.rankings import round6, top_k
 from hiresight.session import materialize
 
@@ -34,11 +34,21 @@ def _one(rows: DataFrame, by: list[str]):
     return rows, ["position"], "position"
 
 
-def term_counts(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS) -> DataFrame:
+def token_pairs(rows: DataFrame, by: list[str]) -> DataFrame:
+    """How often each token stands before each other one, stored for all reports that need it.
+
+    The last token of a text stands before null, so the counts of single tokens are sums.
+    """
+    toks = rows.select(*by, tokens(F.col("job_description")).alias("toks"))
+    pairs = F.arrays_zip(F.col("toks").alias("first"), F.slice("toks", 2, F.greatest(F.size("toks"), F.lit(1))).alias("second"))
+    return materialize(toks.select(*by, F.inline(pairs)).groupBy(*by, "first", "second")
+                       .agg(F.count(F.lit(1)).alias("n")))
+
+
+def term_counts(pairs: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS) -> DataFrame:
     """Occurrences per term after stop words and plural folding."""
-    toks = rows.select(*by, F.explode(tokens(F.col("job_description"))).alias("term"))
-    kept = toks.where(~F.col("term").isin(list(stop)))
-    counts = materialize(kept.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n")))
+    counts = (pairs.where(~F.col("first").isin(list(stop))).groupBy(*by, F.col("first").alias("term"))
+              .agg(F.sum("n").alias("n")))
     singular = F.expr("substring(term, 1, length(term) - 1)")
     plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
     present = counts.select(*by, F.col("term").alias("singular"), F.lit(True).alias("has_singular"))
@@ -50,10 +60,13 @@ def term_counts(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS) -> Data
 
 
 def description_terms(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS,
-                      k: int = 200) -> DataFrame:
-    """The k most frequent terms with weight = n / the largest n."""
+                      k: int = 200, pairs: DataFrame | None = None) -> DataFrame:
+    """The k most frequent terms with weight = n / the largest n.
+
+    ``pairs`` may pass the ``token_pairs`` of the rows, counted earlier.
+    """
     data, keys, tmp = _one(rows, by)
-    counts = term_counts(data, keys, stop)
+    counts = term_counts(token_pairs(data, keys) if pairs is None else pairs, keys, stop)
     ranked = top_k(counts, keys, [F.desc("n"), F.col("term")], k)
     out = ranked.select(*keys, F.col("rank").cast("int"), "term", "n",
                         round6(F.col("n") / F.max("n").over(Window.partitionBy(*keys)))
@@ -66,15 +79,16 @@ def _cell(k: Column, row: Column, col: Column, n: Column) -> Column:
 
 
 def description_phrases(rows: DataFrame, by: list[str], stop=DEFAULT_STOP_WORDS,
-                        threshold: float = DEFAULT_PHRASE_THRESHOLD) -> DataFrame:
-    """Adjacent token pairs whose log-likelihood ratio exceeds ``threshold``."""
+                        threshold: float = DEFAULT_PHRASE_THRESHOLD, pairs: DataFrame | None = None) -> DataFrame:
+    """Adjacent token pairs whose log-likelihood ratio exceeds ``threshold``.
+
+    ``pairs`` may pass the ``token_pairs`` of the rows, counted earlier.
+    """
     data, keys, tmp = _one(rows, by)
-    toks = data.select(*keys, tokens(F.col("job_description")).alias("toks"))
-    pairs = (toks.select(*keys, F.explode(adjacent_pairs(F.col("toks"))).alias("p"))
-             .select(*keys, F.col("p.first").alias("first"), F.col("p.second").alias("second")))
     stops = list(stop)
-    kept = pairs.where(~F.col("first").isin(stops) & ~F.col("second").isin(stops))
-    k11 = materialize(kept.groupBy(*keys, "first", "second").agg(F.count(F.lit(1)).cast("double").alias("k11")))
+    counted = token_pairs(data, keys) if pairs is None else pairs
+    k11 = (counted.where(~F.col("first").isin(stops) & ~F.col("second").isin(stops))
+           .withColumn("k11", F.col("n").cast("double")).drop("n"))
     rows_t = k11.groupBy(*keys, "first").agg(F.sum("k11").alias("r"))
     cols_t = k11.groupBy(*keys, "second").agg(F.sum("k11").alias("c"))
     total = k11.groupBy(*keys).agg(F.sum("k11").alias("total"))

@@ -73,10 +73,12 @@ class PostingStore:
             rows = rows.where(F.col("load_id") != F.lit(excluding_load))
         return rows.select("id") if self.earlier is None else rows.select("id").union(self.earlier.select("id"))
 
-    def read_without(self, load_id: str) -> DataFrame:
-        """The posting table as ``read`` gives it, but for one load."""
-        rows = self.read_all().where(F.col("load_id") != F.lit(load_id)).select(*POSTING_COLUMNS)
-        return rows if self.earlier is None else self.earlier.select(*POSTING_COLUMNS).unionByName(rows)
+    def read_marked(self, load_id: str) -> DataFrame:
+        """The posting table as ``read`` gives it; ``of_load`` marks the rows of one load."""
+        rows = self.read_all().select(*POSTING_COLUMNS, (F.col("load_id") == F.lit(load_id)).alias("of_load"))
+        if self.earlier is None:
+            return rows
+        return self.earlier.select(*POSTING_COLUMNS, F.lit(False).alias("of_load")).unionByName(rows)
 
     def read_load(self, load_id: str) -> DataFrame:
         return self.read_all().where(F.col("load_id") == F.lit(load_id)).select(*POSTING_COLUMNS)
@@ -108,6 +110,15 @@ class PostingStore:
          .option("partitionOverwriteMode", "static")
          .partitionBy("position").parquet(f"{self.path}/load_id={load_id}"))
 
+    def append_loads(self, rows: DataFrame) -> None:
+        """Append rows of several loads, each named by the row's ``load_id``."""
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields]).write.mode("append")
+         .partitionBy("load_id", "position").parquet(self.path))
+
+    def withdraw_load(self, load_id: str) -> None:
+        """Take all rows of one load out of the table; other loads are not touched."""
+        self.replace_load(self.spark.createDataFrame([], STORE_SCHEMA), load_id)
+
     def replace_all(self, rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the whole table; they must not be read from the table itself."""
         (self._prepared(rows, load_id).write.mode("overwrite")

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hiresight import jobs
+from hiresight.plans.market import REPORTS
 from hiresight.plans.store import PostingStore
 from hiresight.sources.tables import Tables
 
@@ -150,3 +151,38 @@ def test_reports_after_a_load_count_its_rows(spark, sf001):
     assert all(r["postings_before"] <= r["postings_after"] <= r["postings_before"] + r["rows_loaded"] for r in got)
     loaded = sum(r["rows_loaded"] for r in got if r["country"] == "All Countries")
     assert loaded == jobs.daily_load(spark, sf001, target_dir=root).count() > 0
+
+
+def _reports(spark, root):
+    return {name: sorted(map(str, spark.read.parquet(f"{root}/reports/{name}").collect())) for name in REPORTS}
+
+
+def test_refreshed_reports_equal_a_full_rebuild(spark, sf001):
+    """After a first load, a second one, and when the first is taken out again."""
+    root = tempfile.mkdtemp(prefix="refreshed-")
+    jobs.load_and_report(spark, sf001, target_dir=root)
+    jobs.load_and_report(spark, sf001, load_date=dt.date(2022, 8, 12), target_dir=root)
+    removed = jobs.withdraw_load(spark, sf001, target_dir=root).collect()
+    refreshed = _reports(spark, root)
+    t = jobs.Tables(spark, sf001)
+    rebuilt = tempfile.mkdtemp(prefix="rebuilt-")
+    jobs._refresh_all_reports(t, t.posting_store(root).read(), f"{rebuilt}/reports", spark.createDataFrame([], "position string, country string"))
+    assert refreshed == _reports(spark, rebuilt)
+    assert sum(r["rows_removed"] for r in removed) > 0
+
+
+def test_a_withdrawn_load_leaves_all_other_rows(spark, sf001):
+    day = dt.date(2022, 7, 10)
+    got = {(r["position"], r["country"]): tuple(r)[2:] for r in jobs.withdraw_load(spark, sf001).collect()}
+    keys = ["position", "country", "job_title", "job_location", "company", "job_description", "job_url"]
+    stored = [(tuple(r), False) for r in spark.read.parquet(f"{sf001}/postings.parquet").select(*keys).collect()]
+    fed = [(tuple(r)[:-1], r["date_posted"] == day)
+           for r in jobs.daily_load_stream(spark, sf001).select(*keys, "date_posted").collect()]
+    expected = {}
+    for position, country in got:
+        rows = [(r[2:], of_load) for r, of_load in stored + fed
+                if r[0] == position and country in (r[1], "All Countries")]
+        expected[position, country] = (sum(of_load for _, of_load in rows), len({r for r, _ in rows}),
+                                       len({r for r, of_load in rows if not of_load}))
+    assert got == expected and len(got) == 154
+    assert sum(n for n, *_ in got.values()) > 0
