@@ -184,6 +184,32 @@ def company_salary_gap(spark, source_dir):
             .select(*SEL, "n", "salary", ((F.col("n") >= 1) & missing).alias("gap")))
 
 
+def salary_refresh(spark, source_dir, as_of=reports.DEFAULT_AS_OF, target_dir=None):
+    """Read the stored salary texts as yearly amounts, add them to the salary history as of
+    ``as_of``, and show the change since the last figure. Texts that can't be read are listed."""
+    from hiresight.plans.store import read_written, write_part
+    t = Tables(spark, source_dir)
+    root = _target(spark, target_dir, "salary-refresh")
+    columns = [*SEL, "salary_value", "currency", "as_of"]
+    own = read_written(spark, f"{root}/salary_history", t.salary_history.select(*columns))
+    stored = salary_lookup_all(spark, source_dir).where(F.col("country") != ALL_COUNTRIES)
+    changes = salary_ops.salary_changes(stored, t.salary_history.select(*columns).unionByName(own), as_of)
+    path = f"{root}/salary_changes"
+    write_part(changes.withColumn("as_of", F.lit(as_of)), path, "as_of", as_of)
+    written = read_written(spark, path, changes.withColumn("as_of", F.lit(as_of))).where(F.col("as_of") == F.lit(as_of))
+    write_part(written.where("salary_value is not null").select(*columns), f"{root}/salary_history", "as_of", as_of)
+    write_part(written.where("salary is not null and salary_value is null").select(*SEL, "salary", "as_of"),
+               f"{root}/unread_salaries", "as_of", as_of)
+    return written.select(*changes.columns)
+
+
+def pay_and_demand(spark, source_dir, start=reports.COLLECTION_START, as_of=reports.DEFAULT_AS_OF):
+    """Postings per month beside the salary figure that held when they were posted."""
+    t = Tables(spark, source_dir)
+    days = reports.postings_per_day(country_selections(t.postings, t.sites, t.search_terms), SEL, start, as_of)
+    return salary_ops.pay_and_demand(days, t.salary_history)
+
+
 def untagged_postings(spark, source_dir):
     """Deduplicated postings without a technical skill, per selection."""
     counts = reports.untagged(_every(spark, source_dir), SEL)
@@ -228,6 +254,31 @@ def skill_cooccurrence(spark, source_dir):
     return skill_reports.skill_cooccurrence(_positions(spark, source_dir))
 
 
+def skill_bundles(spark, source_dir, min_share=0.0002):
+    """Sets of technical skills requested together, and how strongly they imply each other."""
+    from hiresight.operators.skill_sets import skill_bundles as bundles
+    return bundles(_positions(spark, source_dir), min_share)
+
+
+def learning_path(spark, source_dir):
+    """The order in which each position's skills open the most postings."""
+    from hiresight.operators.skill_sets import learning_path as path
+    return path(_positions(spark, source_dir))
+
+
+def catalogue_demand(spark, source_dir, target_dir=None):
+    """Demand for every skill of the large catalogue per position; the skills found in
+    each posting are written to a table."""
+    from hiresight.operators.catalogue import label_demand, with_labels
+    from hiresight.plans.store import read_written
+    t = Tables(spark, source_dir)
+    rows = _positions(spark, source_dir).select("id", "position", "job_description")
+    tagged = with_labels(rows, "job_description", t.skill_catalogue.select("term", "skill"), "catalogue_skills")
+    path = f"{_target(spark, target_dir, 'catalogue-demand')}/catalogue_skills"
+    tagged.write.mode("overwrite").parquet(path)
+    return label_demand(read_written(spark, path, tagged), "catalogue_skills", "position")
+
+
 def company_top_skills(spark, source_dir):
     """Top five technical skills of each position's ten leading companies."""
     return skill_reports.company_top_skills(_positions(spark, source_dir))
@@ -485,6 +536,24 @@ def assemble_postings(spark, source_dir):
     return _assembled(Tables(spark, source_dir))
 
 
+def refetch_list(spark, source_dir):
+    """Announced result pages and linked adverts that are missing, failed or without content."""
+    from hiresight.operators.pages import refetch_list as wanted
+    from hiresight.operators.searches import search_plan as plan
+    t = Tables(spark, source_dir)
+    return wanted(t.crawl_pages, plan(t.sites, t.search_terms))
+
+
+def board_load(spark, source_dir, target_dir=None):
+    """Load the postings of several job boards, each read by its own row of ``boards``."""
+    from hiresight.operators.boards import board_postings
+    from hiresight.plans.backfill import load_boards
+    t = Tables(spark, source_dir)
+    root = _target(spark, target_dir, "board-load")
+    rows = board_postings(t.board_pages, t.boards, t.sites, t.search_terms)
+    return load_boards(rows, _dims(t), _new_store(spark, root), f"{root}/posting_boards")
+
+
 def page_health(spark, source_dir):
     """Stored pages and empty pages per fetch day and page kind."""
     from hiresight.operators.pages import page_health as health

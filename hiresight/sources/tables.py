@@ -81,3 +81,19 @@ class Tables:
     @cached_property
     def salaries(self) -> DataFrame:
         return self.read("salaries")
+
+    @cached_property
+    def salary_history(self) -> DataFrame:
+        return self.read("salary_history")
+
+    @cached_property
+    def skill_catalogue(self) -> DataFrame:
+        return self.read("skill_catalogue")
+
+    @cached_property
+    def boards(self) -> DataFrame:
+        return self.read("boards")
+
+    @cached_property
+    def board_pages(self) -> DataFrame:
+        return self.read("board_pages")

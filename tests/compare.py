@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["postings", "legacy_postings", "job_cards", "crawl_pages", "sites",
-          "search_terms", "skill_terms", "salaries"]
+          "search_terms", "skill_terms", "salaries", "salary_history", "skill_catalogue"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
