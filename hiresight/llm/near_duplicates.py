@@ -17,20 +17,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hiresight.llm.shingles import shingle_set
-from hiresight.llm.storage import keep_likely, stored
+from hiresight.llm.storage import discard, keep_likely, stored
 from hiresight.operators.components import connected_components
 
 #: N-grams in more than one of so many documents are ordered by frequency, others by hash.
 #: They are at most so many times the mean number of n-grams in a document.
 COMMON = 1000
-#: Ranges of hashes (a power of two) whose counts bound how much of two documents can
-#: agree. The fewer n-grams fall into one range, the more unlike pairs the bound rules out.
-PARTS = 128
+#: N-grams, about, in one range of hashes. The counts in the ranges bound how much of two
+#: documents can agree; the fewer there are in one, the more unlike pairs the bound rules out.
+IN_RANGE = 3
+#: Documents measured together.
+ROWS = 2000
 
 SETS = "doc_id long, n_shingles long, high long, low long, parts array<int>, shingle long, seen long"
 PREFIXES = "key long, doc_id long, n int, pos int"
@@ -45,21 +47,23 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(xxh3_64_intdigest(data, seed) - (1 << 63) for seed in (1, 2))
 
 
+def _in_ranges(shingles: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each of equal ranges, whose number is a power of two that grows with them."""
+    bits = max(4, (len(shingles) // IN_RANGE).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+
+
 def _measure(docs: DataFrame, n: int) -> DataFrame:
     """A row for each document, and one for each n-gram seen repeatedly in a batch."""
-    starts = np.arange(1, PARTS, dtype=np.uint64) * np.uint64(2 ** 64 // PARTS)
-
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("high", pa.int64()),
                             ("low", pa.int64()), ("parts", pa.list_(pa.int32())),
                             ("shingle", pa.int64()), ("seen", pa.int64())])
-        for batch in batches:
+        for batch in (b.slice(start, ROWS) for b in batches for start in range(0, b.num_rows, ROWS)):
             rows, sets = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), n)
-                cuts = np.searchsorted(found, starts)
-                rows.append((doc, len(found), *_digest(found),
-                             np.diff(np.concatenate([[0], cuts, [len(found)]])).astype(np.int32)))
+                rows.append((doc, len(found), *_digest(found), _in_ranges(found)))
                 sets.append(found)
             if not rows:
                 continue
@@ -125,7 +129,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     side = sets.select("doc_id", "n_shingles", "parts")
     for end in ("a", "b"):
         pairs = pairs.join(side.toDF(end, f"n_{end}", f"parts_{end}"), end)
-    shared = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+
+    def ranges(end: str) -> Column:
+        """The counts of one document in as many ranges as the other has, if those are half as many."""
+        parts, other = F.col(f"parts_{end}"), F.col("parts_b" if end == "a" else "parts_a")
+        halved = F.transform(F.sequence(F.lit(0), F.size(other) - 1), lambda i: F.get(parts, 2 * i) + F.get(parts, 2 * i + 1))
+        return F.when(F.size(parts) > F.size(other), halved).otherwise(parts)
+
+    shared = F.aggregate(F.zip_with(ranges("a"), ranges("b"), lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     # suffix filter: n-grams can only agree within one range of hashes
     pairs = stored(pairs.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
@@ -147,7 +158,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
 
     met = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").cast("binary").alias("text_b")), "b")
     met = met.join(texts.select(F.col("doc_id").alias("a"), F.col("text").cast("binary").alias("text_a")), "a")
-    return stored(met.mapInArrow(similar, "a long, b long"), "links")
+    links = stored(met.mapInArrow(similar, "a long, b long"), "links")
+    discard(pairs, texts)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -169,14 +182,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     common = often.orderBy("seen", "shingle").select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
 
     prefixes = stored(_prefixes(docs, n, percent, common), "prefixes")
-    # most n-grams here are in one document only: they pass the shuffle as two numbers and a count
-    hubs = (prefixes.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("k"))
-            .where("k > 1").drop("k"))
-    shared = stored(prefixes.join(hubs, "key"), "shared")
-
-    copies = (sets.where("n_shingles > 0").groupBy("high", "low")
-              .agg(F.min("doc_id").alias("same_as"), F.count(F.lit(1)).alias("k")))
-    same = stored(sets.join(copies.where("k > 1"), ["high", "low"]).select("doc_id", "same_as"), "same")
+    # one shuffle; no n-gram here is in more than a small share of the distinct documents
+    of_key = Window.partitionBy("key")
+    shared = stored(prefixes.withColumn("hub", F.min("doc_id").over(of_key))
+                    .withColumn("k", F.count(F.lit(1)).over(of_key)).where("k > 1").drop("k"), "shared")
+    discard(prefixes)
+
+    # stored first, so that Spark can split the join where one text has very many copies
+    copies = stored(sets.where("n_shingles > 0").groupBy("high", "low")
+                    .agg(F.min("doc_id").alias("same_as"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k"), "copies")
+    same = stored(sets.join(copies, ["high", "low"]).select("doc_id", "same_as"), "same")
+    discard(copies)
 
     def distinct_texts(pairs: DataFrame) -> DataFrame:
         """Pairs of the first documents with either set, each once."""
@@ -204,6 +220,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
                      & _may_match(percent, F.col("n"), F.col("pos"), F.col("n_b"), F.col("pos_b")))
               .select(F.col("first").alias("a"), F.col("first_b").alias("b")).distinct())
     more = _verified(across, sets, docs, n, percent)
+    discard(grouped, shared)
 
     groups = connected_components(links.unionByName(more)).toDF("first", "component")
     return (sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))

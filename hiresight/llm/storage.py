@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.session import work_dir
 
+#: The folder that this process made for each stored table, and may therefore remove.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
@@ -14,9 +19,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that survive a lost executor, and the
     lineage before them is cut.
     """
-    path = f"{work_dir(df.sparkSession, label)}/table"
+    folder = work_dir(df.sparkSession, label)
+    path = f"{folder}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _MADE[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` returned, once nothing will read them again."""
+    for table in tables:
+        folder = _MADE.pop(table, None)
+        if folder is not None:
+            spark = table.sparkSession
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def keep_likely(df: DataFrame, column: str, wanted: DataFrame, bits: int = 1 << 22) -> DataFrame:
