@@ -10,8 +10,8 @@ document with a smaller id. The steps:
    into passages. A passage exists once, however many copies it has.
 3. Documents are dealt into buckets, and every bucket gets the passages that share an
    anchor with it. Their blocks of ``size / 2`` words are compiled into one
-   Aho-Corasick automaton, through which the bucket's documents are streamed. Each hit
-   is extended word by word to the whole occurrence.
+   Aho-Corasick automaton, through which the bucket's documents are streamed. The windows
+   around each hit are then looked up by their first document.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.llm.shingles import run_hashes, word_hashes
-from hiresight.llm.storage import keep_likely, stored
+from hiresight.llm.storage import discard, keep_likely, stored
 
 WINDOW = 50
 #: Words in the documents of one bucket, about.
@@ -128,46 +128,56 @@ class PassageFinder:
     def __init__(self, size: int):
         self.size, self.block = size, size // 2
         self.codes: dict[bytes, int] = {}
-        self.passages: list[tuple[int, np.ndarray]] = []
-        self.blocks: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        self.blocks: set[tuple[int, ...]] = set()
+        self.windows: list[np.ndarray] = []
+        self.owners: list[np.ndarray] = []
         self.automaton = None
 
     def add(self, first_doc: int, passage: bytes) -> None:
-        codes = [self.codes.setdefault(w, len(self.codes) + 1) for w in passage.split()]
-        for at in range(0, len(codes) - self.block + 1, self.block):
-            self.blocks.setdefault(tuple(codes[at:at + self.block]), []).append((len(self.passages), at))
-        self.passages.append((first_doc, np.array(codes)))
+        words = passage.split()
+        codes = [self.codes.setdefault(w, len(self.codes) + 1) for w in words]
+        # every window of a passage holds one of these blocks
+        self.blocks.update(tuple(codes[at:at + self.block]) for at in range(0, len(codes) - self.block + 1, self.block))
+        windows = np.unique(run_hashes(word_hashes(words), self.size))
+        self.windows.append(windows)
+        self.owners.append(np.full(len(windows), first_doc, np.int64))
 
     def compile(self) -> None:
+        """Build the automaton over all blocks, and one table from each window to its first document."""
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for block, places in self.blocks.items():
-            self.automaton.add_word(block, places)
+        for block in self.blocks:
+            self.automaton.add_word(block, True)
         self.automaton.make_automaton()
+        windows, owners = (np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in (self.windows, self.owners))
+        order = np.lexsort((owners, windows))
+        self.known, first = np.unique(windows[order], return_index=True)
+        self.first_doc = owners[order][first]
+        self.windows, self.owners = [], []
 
     def repeated(self, doc: int, words: list[bytes]) -> np.ndarray:
-        """Which words of document ``doc`` lie in passages of earlier documents."""
+        """Which words of document ``doc`` lie in passages of earlier documents.
+
+        Windows around the places where a block occurs are looked up, so that a place costs
+        the same however many passages have its words.
+        """
         covered = np.zeros(len(words), bool)
         if not self.blocks or len(words) < self.size:
             return covered
-        codes = tuple([self.codes.get(w, 0) for w in words])
-        text, reached = np.array(codes), {}
-        for last, places in self.automaton.iter(codes):
-            begin = last + 1 - self.block
-            for which, at in places:
-                first_doc, passage = self.passages[which]
-                # a hit on the same diagonal as an occurrence already followed
-                if first_doc >= doc or reached.get((which, begin - at), -1) > last:
-                    continue
-                back = min(begin, at)
-                differ = np.flatnonzero(text[begin - back:begin] != passage[at - back:at])
-                start = begin - back + (differ[-1] + 1 if len(differ) else 0)
-                on = min(len(text) - begin, len(passage) - at)
-                differ = np.flatnonzero(text[begin:begin + on] != passage[at:at + on])
-                end = begin + (differ[0] if len(differ) else on)
-                reached[which, begin - at] = end
-                if end - start >= self.size:
-                    covered[start:end] = True
-        return covered
+        last = np.array([end for end, _ in self.automaton.iter(tuple([self.codes.get(w, 0) for w in words]))], np.int64)
+        if not len(last):
+            return covered
+        count = len(words) - self.size + 1
+        near = np.zeros(count + 1, np.int64)
+        np.add.at(near, np.clip(last + 1 - self.size, 0, count), 1)
+        np.add.at(near, np.clip(last + 2 - self.block, 0, count), -1)
+        at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+        windows = run_hashes(word_hashes(words), self.size)[at]
+        found = np.minimum(np.searchsorted(self.known, windows), len(self.known) - 1)
+        at = at[(self.known[found] == windows) & (self.first_doc[found] < doc)]
+        change = np.zeros(len(words) + 1, np.int64)
+        change[at] += 1
+        change[at + self.size] -= 1
+        return np.cumsum(change[:-1]) > 0
 
 
 def _stream(dealt: DataFrame, size: int) -> DataFrame:
@@ -233,7 +243,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
              .select("bucket", F.lit(False).alias("is_doc"), F.col("first_doc").alias("id"),
                      F.col("passage").alias("text")))
     dealt = known.unionByName(texts.select(bucket, F.lit(True).alias("is_doc"), F.col("doc_id").alias("id"), "text"))
-    removed = _stream(dealt, size)
+    removed = stored(_stream(dealt, size), "removed")
+    discard(shared, texts, passages)
     return (base.join(removed, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept_text",
                     F.coalesce(F.sha2("kept_text", 256), "sha").alias("kept_sha256")))
