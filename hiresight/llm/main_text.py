@@ -184,7 +184,7 @@ def _judged(b: Block) -> bool | None:
     words = b.text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if stops < STOP_LOW:
-        return None if b.article else False  # in an article, also a table or a listing
+        return None  # also a table or a listing in the main text
     return True if len(b.text) >= LONG and stops >= STOP_HIGH else None
 
 
@@ -215,7 +215,9 @@ def label_blocks(blocks: list[Block]) -> None:
     # articles without running text, beside running text elsewhere, are teasers
     if not sure or any(b.article for b in sure):
         _settle_articles([b for b in blocks if b.article and not b.furniture])
-    for i, (b, near) in enumerate(zip(blocks, _nearest(blocks), strict=True)):
+    # furniture says nothing of the blocks beside it
+    content = [b for b in blocks if not b.furniture]
+    for i, (b, near) in enumerate(zip(content, _nearest(content), strict=True)):
         if b.good is None:
             found = [x for x in near if x]
             if b.heading and near[1]:

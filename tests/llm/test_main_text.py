@@ -1,4 +1,6 @@
 """Main text of hand-made pages."""
+import re
+
 import pytest
 
 from hiresight.llm.main_text import extract_main_text, main_text
@@ -42,3 +44,16 @@ def test_every_row_gets_a_text(spark, documents):
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
     assert {r.page_id: (r.text, r.n_chars) for r in found.collect()} == {
         i: (t, len(t)) for i, (_, t) in enumerate(PAGES)}
+
+
+def test_densities_find_the_text_without_article_tags(spark, sf001):
+    """The sample pages with their article marked up as plain blocks keep nine tenths of it, and nothing else."""
+    pages = [r["html"] or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    total = kept = 0
+    for page in pages:
+        marked = main_text(page).split("\n")
+        plain = main_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", page)).split("\n")
+        assert set(plain) <= {*marked, ""}
+        total += sum(map(len, marked))
+        kept += sum(len(block) for block in marked if block in plain)
+    assert kept >= 0.9 * total > 0
