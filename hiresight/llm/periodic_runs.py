@@ -215,7 +215,9 @@ def periodic_runs(docs: DataFrame, width: int = TILE) -> DataFrame:
     Other columns are ignored. ``width`` sets the size of tiles, not the result.
     """
     scanned = stored(_scan(docs, width), "periodic-tiles")
-    laid_out = scanned.where("scale is not null").repartition("row", "scale", "first")
+    # small rows with much work in them: a fixed number of parts, which Spark doesn't merge by size
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = scanned.where("scale is not null").repartition(parts, "row", "scale", "first")
     by_row = _stitch(_solve(laid_out)).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
     documents = scanned.where("scale is null")

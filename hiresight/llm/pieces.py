@@ -3,8 +3,8 @@
 Encoding fills a table over the prefixes of a text. The encoding of a prefix is
 an initial part of the encoding of any longer one that is cut there, so each prefix
 has one last piece: of the pieces that end there, the one that may follow the last
-piece of the prefix before it. Two pieces may follow each other if merging their joint
-text gives just these two. An automaton finds the pieces that end at each place, and
+piece of the prefix before it. Two pieces may follow each other if no merge across their
+border would have come before those that made them. An automaton finds the pieces that end at each place, and
 the ids are read off the table backwards. The time is linear in the text, however
 long it is without a space.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -38,6 +39,11 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers."""
+    return np.array(ids, np.int32).tobytes()
+
+
 class PieceEncoder:
     """Encodes texts as the sentencepiece library does with a BPE model file, without sampling."""
 
@@ -45,39 +51,58 @@ class PieceEncoder:
         self.library = library = SentencePieceProcessor(model_file=model)
         ids = [i for i in range(library.get_piece_size())
                if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-        self.id_of = {library.id_to_piece(i): i for i in ids}
-        self.score_of = {piece: library.get_score(i) for piece, i in self.id_of.items()}
+        self.id_of = {library.id_to_piece(i): as_bytes([i]) for i in ids}
+        self.score_of = {library.id_to_piece(i): library.get_score(i) for i in ids}
         self.automaton = ahocorasick.Automaton()
+        self.halves: dict[str, tuple[str, str]] = {}
         for piece in self.id_of:
-            if self.merge(piece) == [piece]:
+            halves = self.merge(piece, 2)
+            if len(halves) <= 2:
                 self.automaton.add_word(piece, piece)
+                self.halves[piece] = (halves[0], halves[-1])
         self.automaton.make_automaton()
         # where no piece reaches from a word into the spaces after it, texts can be cut there,
         # and around control characters (such as line feeds) that are in no piece
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.id_of)
         used = set("".join(self.id_of))
         alone = "".join(re.escape(chr(i)) for i in range(32) if chr(i) not in used)
-        self.parts = re.compile("(?s).+" if crossing or not alone else
-                                f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]")
+        # as well as between a letter and a mark that follows a letter in no piece
+        after = set(re.findall("(?=[A-Za-z](.))", "\0".join(self.id_of)))
+        marks = "".join(re.escape(c) for c in string.punctuation if c not in after)
+        self.parts = re.compile("(?s).+" if crossing or not alone or not marks else
+                                f"{SPACE}*[A-Za-z]+(?=[{marks}])|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]")
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short text, by merging the best pair, the leftmost of equals, again and again."""
+    def merge(self, text: str, left: int) -> list[str]:
+        """A short text merged into no fewer than ``left`` pieces: the best pair, the leftmost of equals, comes first."""
         parts, score = list(text), self.score_of
-        while True:
+        while len(parts) > left:
             joined = [(-score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in score]
             if not joined:
-                return parts
+                break
             _, i = min(joined)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
 
     def may_follow(self, pair: tuple[str, str]) -> bool:
-        """Whether a text can have these two pieces in a row."""
+        """Whether a text can have these two pieces in a row.
+
+        The merges that made them are undone, the latest first. What then stands on both
+        sides of the border must not be a piece that would have been merged before.
+        """
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        found = self.pairs[pair] = self.merge("".join(pair)) == [*pair]
-        return found
+        (left, right), score, fits = pair, self.score_of, "".join(pair) not in self.score_of
+        while fits and (len(left) > 1 or len(right) > 1):
+            if len(right) == 1 or (len(left) > 1 and score[left] < score[right]):
+                undone, left = score[left], self.halves[left][1]
+                fits = score.get(left + right, undone) <= undone
+            else:
+                undone, right = score[right], self.halves[right][0]
+                fits = left + right not in score or score[left + right] < undone
+        self.pairs[pair] = fits
+        return fits
 
     def last_pieces(self, text: str) -> list[str]:
         """The last piece of each prefix of a text; a character in no piece is one of its own."""
@@ -99,15 +124,14 @@ class PieceEncoder:
         while end:
             piece = last[end - 1]
             end -= len(piece)
-            known = self.id_of.get(piece)
-            ids += reversed(self.ids_outside(piece)) if known is None else (known,)
-        return np.array(ids[::-1], np.int32).tobytes()
+            ids.append(self.id_of.get(piece) or self.id_outside(piece))
+        return b"".join(reversed(ids))
 
-    def ids_outside(self, character: str) -> list[int]:
+    def id_outside(self, character: str) -> bytes:
         """The ids of a character that the model lacks: those of its bytes, or the unknown one."""
         spelled = [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
         unknown = self.library.unk_id()
-        return [unknown] if unknown in spelled else spelled
+        return as_bytes([unknown] if unknown in spelled else spelled)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without a begin or end id, as 32-bit integers."""
@@ -166,7 +190,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, end: bool = True) -
 
     def ids(texts: list[str | None]) -> pa.Array:
         known = encoder(path)
-        last = np.array([known.library.eos_id()] * end, np.int32).tobytes()
+        last = as_bytes([known.library.eos_id()] * end)
         encoded = [known.encode(text or "") + last for text in texts]
         places = np.cumsum([0, *[len(e) // 4 for e in encoded]]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
