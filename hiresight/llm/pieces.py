@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-#: Parts of texts, and pairs of pieces, that a worker remembers before it starts afresh.
+from hiresight.llm.tokens import make_room
+
+#: Parts of texts, and pairs of pieces, that a worker remembers before it makes room.
 REMEMBERED = 400_000
 #: Rows whose texts are converted together.
 ROWS = 100
@@ -91,8 +93,7 @@ class PieceEncoder:
         The merges that made them are undone, the latest first. What then stands on both
         sides of the border must not be a piece that would have been merged before.
         """
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
+        make_room(self.pairs, REMEMBERED)
         (left, right), score, fits = pair, self.score_of, "".join(pair) not in self.score_of
         while fits and (len(left) > 1 or len(right) > 1):
             if len(right) == 1 or (len(left) > 1 and score[left] < score[right]):
@@ -139,8 +140,7 @@ class PieceEncoder:
         try:
             return b"".join([known[part] for part in parts])
         except KeyError:
-            if len(known) >= REMEMBERED:
-                known.clear()
+            make_room(known, REMEMBERED)
             for part in parts:
                 if part not in known:
                     known[part] = self.ids_of_part(part)

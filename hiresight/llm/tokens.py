@@ -15,8 +15,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words (and pieces of words) whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words (and pieces of words) whose ids a worker remembers before it makes room.
+REMEMBERED = 160_000
 #: Characters below this one are lower-cased alike by Python and the library.
 PLAIN_BELOW = "\u0130"
 
@@ -26,6 +26,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def make_room(known: dict, most: int = REMEMBERED) -> None:
+    """Keep the first third of a dictionary that is full: frequent words are met early."""
+    if len(known) >= most:
+        while 3 * len(known) > most:
+            known.popitem()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file whose splits respect white space.
 
@@ -57,8 +64,7 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
+            make_room(self.pieces)
             letters = piece if piece.isascii() else piece.translate(self.as_bytes)
             ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
             self.pieces[piece] = ids
@@ -78,8 +84,7 @@ class WordEncoder:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) >= REMEMBERED:
-                known.clear()
+            make_room(known)
             for w in words:
                 if w not in known:
                     known[w] = self._word(w)
