@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.operators.rankings import top_k
+from hiresight.session import materialize, ship_package
 
 DEFAULT_CAPACITY = 1000
 SUMMARY_SCHEMA = "position string, country string, company string, n long, error long, rows long"
@@ -88,10 +89,10 @@ def _summaries(capacity: int):
 def approx_top_companies(rows: DataFrame, k: int = 10,
                          capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Up to k companies per selection by estimated count, with upper-bound estimates."""
-    from hiresight.session import ship_package
     ship_package(rows.sparkSession)
     by = ["position", "country"]
-    summaries = rows.select(*by, "company").mapInArrow(_summaries(capacity), SUMMARY_SCHEMA)
+    # counts and their error must come from the same summaries, and rows may arrive in another order next time
+    summaries = materialize(rows.select(*by, "company").mapInArrow(_summaries(capacity), SUMMARY_SCHEMA))
     slack = summaries.groupBy(*by).agg(F.sum("error").alias("slack"))
     merged = (summaries.groupBy(*by, "company").agg(F.sum("n").alias("n")))
     estimates = merged.join(slack, by).select(
