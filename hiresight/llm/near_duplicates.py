@@ -1,10 +1,12 @@
 """Join near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 The n-grams of a document are put in one global order, rare ones first. Two
-documents that are similar enough must then share an n-gram within a short prefix
-of each, so only prefixes are joined. Length and position in the prefixes rule
-out more pairs before any text is fetched, as do the counts of what follows;
-every pair that is left is verified once, on whole texts.
+documents that are similar enough must then share several n-grams within a short
+prefix of each. Once it is known how many documents hold each n-gram of the prefixes,
+every document leaves out its most frequent ones, all but one of as many as it must
+share. Texts that are like no other have hardly any left, however large the corpus.
+What is left is joined. Lengths and the n-grams that remain rule out more pairs before
+any text is fetched; every other pair is verified once, on whole texts.
 
 Groups of copies never become all their pairs. Documents with equal n-gram sets
 count as one. Then each shared n-gram links its documents to one of them; pairs
@@ -35,7 +37,7 @@ IN_RANGE = 3
 ROWS = 2000
 
 SETS = "doc_id long, n_shingles long, high long, low long, parts array<int>, shingle long, seen long"
-PREFIXES = "key long, doc_id long, n int, pos int"
+PREFIXES = "key long, doc_id long, n int"
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -82,15 +84,22 @@ def _measure(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(measure, SETS)
 
 
+def _spare(percent: int) -> int:
+    """The n-grams, in percent of a document's, by which its prefix exceeds the shortest one that
+    shares an n-gram with each similar document's; as many more are then shared."""
+    return min(100 - percent, percent - 1)
+
+
 def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """The prefix n-grams of each distinct document, ``common`` ones (rarest first) last."""
+    spare = _spare(percent)
     order = np.argsort(common)
     values, ranks = common[order], order + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
         for batch in batches:
-            keys, owners, sizes, places = [], [], [], []
+            keys, owners, sizes = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py(), n)
                 digest = _digest(found)
@@ -103,30 +112,51 @@ def _prefixes(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> Data
                     rank = np.where(values[at] == found, ranks[at], 0)
                     found = found[np.argsort(rank, kind="stable")]
                 size = len(found)
-                found = found[:size + 1 + (-percent * size) // 100]
+                found = found[:size + 1 + (-percent * size) // 100 + spare * size // 100]
                 keys.append(found)
                 owners.append(np.full(len(found), doc))
                 sizes.append(np.full(len(found), size, np.int32))
-                places.append(np.arange(len(found), dtype=np.int32))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [_signed(np.concatenate(keys)), pa.array(np.concatenate(owners), pa.int64()),
-                     pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places))],
-                    ["key", "doc_id", "n", "pos"])
+                     pa.array(np.concatenate(sizes))], ["key", "doc_id", "n"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(cut, PREFIXES)
 
 
-def _may_match(percent: int, n1: Column, p1: Column, n2: Column, p2: Column) -> Column:
-    """Length and positional filters: what lies behind the shared n-gram must suffice."""
-    most = F.least(n1 - p1, n2 - p2)
+def _telling(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The n-grams by which each document can be found: shared ones, without its most frequent.
+
+    Similar documents share more than ``spare`` n-grams of their prefixes, counted for the
+    smaller one, and so at least one that neither leaves out. ``rest`` is the number of
+    shared n-grams of the document that are as frequent as this one or more.
+    """
+    counted = prefixes.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("k > 1")
+    often_first = Window.partitionBy("doc_id", "n").orderBy(F.desc("k"), "key")
+    smallest = f"(({percent}L * n + 99) div 100)"
+    return (counted.withColumn("rest", F.row_number().over(often_first))
+            .where(f"rest > {_spare(percent)} * {smallest} div 100").drop("k"))
+
+
+def _may_match(percent: int, n1: Column, rest1: Column, n2: Column, rest2: Column) -> Column:
+    """Whether lengths allow a match, and what may be shared in the prefixes and behind them."""
+    def behind(n: Column) -> Column:
+        return F.floor(n * percent / 100) - F.floor(n * _spare(percent) / 100)
+
+    most = F.least(rest1, rest2) + F.greatest(behind(n1), behind(n2))
     return ((100 * F.least(n1, n2) >= percent * F.greatest(n1, n2))
             & ((100 + percent) * most >= percent * (n1 + n2)))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
-    side = sets.select("doc_id", "n_shingles", "parts")
+    candidates = pairs = stored(pairs, "candidates")
+    # counts take up a good part of the texts' size; most documents are in no pair
+    side = keep_likely(sets.select("doc_id", "n_shingles", "parts"), "doc_id", _ends(pairs))
     for end in ("a", "b"):
         pairs = pairs.join(side.toDF(end, f"n_{end}", f"parts_{end}"), end)
 
@@ -140,8 +170,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     # suffix filter: n-grams can only agree within one range of hashes
     pairs = stored(pairs.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    texts = stored(keep_likely(docs.select("doc_id", "text"), "doc_id", ends.distinct()), "pair-texts")
+    texts = stored(keep_likely(docs.select("doc_id", "text"), "doc_id", _ends(pairs)), "pair-texts")
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, one = None, None
@@ -159,7 +188,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     met = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").cast("binary").alias("text_b")), "b")
     met = met.join(texts.select(F.col("doc_id").alias("a"), F.col("text").cast("binary").alias("text_a")), "a")
     links = stored(met.mapInArrow(similar, "a long, b long"), "links")
-    discard(pairs, texts)
+    discard(candidates, pairs, texts)
     return links
 
 
@@ -181,46 +210,38 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     # bounded: see COMMON
     common = often.orderBy("seen", "shingle").select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
 
-    prefixes = stored(_prefixes(docs, n, percent, common), "prefixes")
-    # one shuffle; no n-gram here is in more than a small share of the distinct documents
-    of_key = Window.partitionBy("key")
-    shared = stored(prefixes.withColumn("hub", F.min("doc_id").over(of_key))
-                    .withColumn("k", F.count(F.lit(1)).over(of_key)).where("k > 1").drop("k"), "shared")
-    discard(prefixes)
-
     # stored first, so that Spark can split the join where one text has very many copies
     copies = stored(sets.where("n_shingles > 0").groupBy("high", "low")
                     .agg(F.min("doc_id").alias("same_as"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k"), "copies")
     same = stored(sets.join(copies, ["high", "low"]).select("doc_id", "same_as"), "same")
     discard(copies)
 
-    def distinct_texts(pairs: DataFrame) -> DataFrame:
-        """Pairs of the first documents with either set, each once."""
-        for end in ("a", "b"):
-            pairs = (pairs.join(same.toDF(end, "first"), end, "left")
-                     .withColumn(end, F.coalesce("first", end)).drop("first"))
-        return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    near = _may_match(percent, F.col("n"), F.col("pos"), F.col("at.n"), F.col("at.pos"))
-    places = shared.where("doc_id = hub").groupBy("key").agg(F.min(F.struct("n", "pos")).alias("at"))
-    to_hubs = shared.where("doc_id != hub").join(places, "key").where(near)
-    links = _verified(distinct_texts(to_hubs.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-                                     .distinct()), sets, docs, n, percent)
-
-    groups = connected_components(links).toDF("first", "group")
-    grouped = (shared.join(same, "doc_id", "left").withColumn("first", F.coalesce("same_as", "doc_id"))
-               .join(groups, "first", "left").withColumn("group", F.coalesce("group", "first")))
-    grouped = stored(grouped.select("key", "first", "n", "pos", "group"), "grouped")
-    apart = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo != hi")
-    # what its group shares with others: one row for each document and n-gram
-    open_keys = grouped.join(apart.select("key"), "key").dropDuplicates(["key", "first"])
-    other = open_keys.select("key", *[F.col(c).alias(f"{c}_b") for c in ("first", "n", "pos", "group")])
-    across = (open_keys.join(other, "key")
-              .where((F.col("first") < F.col("first_b")) & (F.col("group") != F.col("group_b"))
-                     & _may_match(percent, F.col("n"), F.col("pos"), F.col("n_b"), F.col("pos_b")))
-              .select(F.col("first").alias("a"), F.col("first_b").alias("b")).distinct())
+    # copies in different tasks count as their first document
+    telling = (_telling(_prefixes(docs, n, percent, common), percent).join(same, "doc_id", "left").repartition("key")
+               .groupBy("key", F.coalesce("same_as", "doc_id").alias("doc_id"), "n").agg(F.max("rest").alias("rest")))
+    of_key = Window.partitionBy("key")
+    shared = stored(telling.withColumn("hub", F.min(F.struct("doc_id", "n", "rest")).over(of_key))
+                    .withColumn("k", F.count(F.lit(1)).over(of_key)).where("k > 1").drop("k"), "shared")
+
+    # each n-gram links its documents to the first one
+    to_hubs = (shared.where("doc_id != hub.doc_id")
+               .where(_may_match(percent, F.col("n"), F.col("rest"), F.col("hub.n"), F.col("hub.rest")))
+               .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links = _verified(to_hubs, sets, docs, n, percent)
+
+    groups = connected_components(links).toDF("doc_id", "group")
+    grouped = shared.drop("hub").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    # what its group shares with others
+    apart = stored(grouped.withColumn("lo", F.min("group").over(of_key)).withColumn("hi", F.max("group").over(of_key))
+                   .where("lo != hi").drop("lo", "hi"), "apart")
+    discard(shared)
+    other = apart.select("key", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "rest", "group")])
+    across = (apart.join(other, "key")
+              .where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("group") != F.col("group_b"))
+                     & _may_match(percent, F.col("n"), F.col("rest"), F.col("n_b"), F.col("rest_b")))
+              .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     more = _verified(across, sets, docs, n, percent)
-    discard(grouped, shared)
+    discard(apart)
 
     groups = connected_components(links.unionByName(more)).toDF("first", "component")
     return (sets.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"))

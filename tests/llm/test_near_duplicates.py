@@ -2,9 +2,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from hiresight.llm.near_duplicates import near_duplicate_groups
+from hiresight.llm.near_duplicates import _prefixes, _telling, near_duplicate_groups
 
 
 def shingles(text: str | None, n: int) -> set:
@@ -48,3 +49,14 @@ def test_groups_equal_those_of_all_pairs(documents, seed, n, percent):
 
 def test_no_documents_no_groups(documents):
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_common_phrases_do_not_pair_unlike_texts(documents):
+    # made-up texts: a third of each are phrases that others have too; the last two are near copies
+    draw = random.Random(3)
+    phrases = [" ".join(draw.choices("abcdefghij", k=12)) for _ in range(30)]
+    texts = [" ".join(f"{draw.choice(phrases)} " + " ".join(f"w{i}x{j}x{k}" for k in range(24)) for j in range(12))
+             for i in range(60)]
+    rows = list(enumerate([*texts, texts[-1] + " end"]))
+    prefixes = _prefixes(documents(rows), 4, 85, np.zeros(0, np.uint64))
+    assert {r.doc_id for r in _telling(prefixes, 85).collect()} == {59, 60}
