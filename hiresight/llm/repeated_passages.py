@@ -31,10 +31,12 @@ from hiresight.llm.storage import discard, keep_likely, stored
 WINDOW = 50
 #: Words in the documents of one bucket, about.
 BUCKET_WORDS = 1_000_000
+#: Texts that a task holds at a time, with what it makes of them.
+ROWS = 500
 
 MARKS = "doc_id long, n_words long, sha string, anchor long"
 WINDOWS = "win long, doc_id long, pos int"
-PASSAGES = "first_doc long, start int, passage binary, anchor long"
+PASSAGES = "first_doc long, start int, passage binary, anchors array<long>"
 REMOVED = "doc_id long, n_removed long, kept_text string"
 
 
@@ -42,6 +44,13 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64())
 
 
+def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def window_anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each window's anchor, and of each window, for a text's word hashes.
 
@@ -63,7 +72,7 @@ def window_anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
 def _mark(docs: DataFrame, size: int) -> DataFrame:
     """A row with a null anchor for each document, and a row for each of its anchors."""
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             ids, counts, shas, owners, anchors = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = (text.as_py() or b"").split()
@@ -102,9 +111,9 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _passages(texts: DataFrame, size: int) -> DataFrame:
-    """The passages at the window ``places`` of each text, a row for each of their anchors."""
+    """The passages at the window ``places`` of each text, each once, with all its anchors."""
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for doc, text, places in zip(*batch.columns, strict=True):
                 words = text.as_py().split()
@@ -112,12 +121,12 @@ def _passages(texts: DataFrame, size: int) -> DataFrame:
                 for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
                     part = words[run[0]:run[-1] + size]
                     passage = b" ".join(part)
-                    for anchor in np.unique(window_anchors(word_hashes(part), size)[0]).view(np.int64):
-                        rows.append((doc.as_py(), run[0], passage, anchor))
+                    anchors = np.unique(window_anchors(word_hashes(part), size)[0]).view(np.int64)
+                    rows.append((doc.as_py(), run[0], passage, anchors))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = [pa.int64(), pa.int32(), pa.binary(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["first_doc", "start", "passage", "anchor"])
+                                             ["first_doc", "start", "passage", "anchors"])
 
     return texts.select("doc_id", "text", "places").mapInArrow(join, PASSAGES)
 
@@ -184,7 +193,7 @@ def _stream(dealt: DataFrame, size: int) -> DataFrame:
     """Stream each bucket's documents through the automaton of its passages."""
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, finder = None, None
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for b, is_doc, doc, text in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if b != bucket:
@@ -236,7 +245,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     buckets = 1 + (base.agg(F.sum("n_words")).first()[0] or 0) // BUCKET_WORDS
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket")
-    wanted = (passages.select("first_doc", "start", "anchor")
+    wanted = (passages.select("first_doc", "start", F.explode("anchors").alias("anchor"))
               .join(shared.select("anchor", bucket).distinct(), "anchor")
               .select("first_doc", "start", "bucket").distinct())
     known = (passages.dropDuplicates(["first_doc", "start"]).join(wanted, ["first_doc", "start"])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hiresight.llm.repeated_passages import remove_repeated_passages
+from hiresight.llm.repeated_passages import _passages, remove_repeated_passages
 
 
 def plain_removal(rows: list, size: int) -> dict:
@@ -52,3 +52,12 @@ def test_removal_equals_a_search_for_every_window(documents, seed, size):
 
 def test_no_documents_nothing_removed(documents):
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_a_long_passage_is_held_once(spark):
+    # made-up text of 3,000 words, all of it repeated elsewhere
+    text = " ".join(f"w{i}" for i in range(3000)).encode()
+    texts = spark.createDataFrame([(1, text, list(range(2951)))], "doc_id long, text binary, places array<int>")
+    found = _passages(texts, 50).collect()
+    assert [(r.first_doc, r.start, bytes(r.passage)) for r in found] == [(1, 0, text)]
+    assert len(found[0].anchors) > 100
