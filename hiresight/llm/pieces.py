@@ -34,6 +34,8 @@ REMEMBERED = 400_000
 #: Rows whose texts are converted together.
 ROWS = 100
 SPACE = "▁"
+#: Letters of Latin words, as in a regular expression.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def default_model() -> str:
@@ -46,6 +48,17 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+class KnownParts(dict):
+    """The ids of parts of texts, worked out where one is met for the first time."""
+
+    def __init__(self, ids_of_part: Callable[[str], bytes]):
+        self.ids_of_part = ids_of_part
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.ids_of_part(part)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts as the sentencepiece library does with a BPE model file, without sampling."""
 
@@ -69,11 +82,12 @@ class PieceEncoder:
         used = set("".join(self.id_of))
         alone = "".join(re.escape(chr(i)) for i in range(32) if chr(i) not in used)
         # as well as between a letter and a mark that follows a letter in no piece
-        after = set(re.findall("(?=[A-Za-z](.))", "\0".join(self.id_of)))
+        after = set(re.findall(f"(?=[{LETTERS}](.))", "\0".join(self.id_of)))
         marks = "".join(re.escape(c) for c in string.punctuation if c not in after)
         self.parts = re.compile("(?s).+" if crossing or not alone or not marks else
-                                f"{SPACE}*[A-Za-z]+(?=[{marks}])|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]")
-        self.known: dict[str, bytes] = {}
+                                f"{SPACE}*+[{LETTERS}]++(?![^{SPACE}{alone}{marks}])|"
+                                f"{SPACE}*+[^{SPACE}{alone}]++|{SPACE}++|[{alone}]")
+        self.known = KnownParts(self.ids_of_part)
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str, left: int) -> list[str]:
@@ -136,15 +150,9 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without a begin or end id, as 32-bit integers."""
-        parts, known = self.parts.findall(self.library.normalize(text)), self.known
-        try:
-            return b"".join([known[part] for part in parts])
-        except KeyError:
-            make_room(known, REMEMBERED)
-            for part in parts:
-                if part not in known:
-                    known[part] = self.ids_of_part(part)
-            return b"".join([known[part] for part in parts])
+        known = self.known
+        make_room(known, REMEMBERED)
+        return b"".join([known[part] for part in self.parts.findall(self.library.normalize(text))])
 
 
 @lru_cache(maxsize=2)
@@ -159,8 +167,15 @@ def decoder(model: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model)
 
 
+def _lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The lists of a column, empty for null; much faster than converting them number by number."""
+    values, places = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    for start, end, given in zip(places, places[1:], column.is_valid().to_pylist()):
+        yield values[start:end].tolist() if given else []
+
+
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType,
-                 convert: Callable[[list], pa.Array]) -> DataFrame:
+                 convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``df`` with column ``name``, made from the values of ``source`` a few rows at a time."""
     at = df.columns.index(source)
     kept = [i for i, c in enumerate(df.columns) if c != name]
@@ -170,7 +185,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType,
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)
-                made = convert(rows.column(at).to_pylist())
+                made = convert(rows.column(at))
                 yield pa.RecordBatch.from_arrays([*[rows.column(i) for i in kept], made], names)
 
     schema = T.StructType([*[df.schema.fields[i] for i in kept], T.StructField(name, kind)])
@@ -188,10 +203,10 @@ def encode_pieces(docs: DataFrame, model: str | None = None, end: bool = True) -
     """
     path = model or default_model()
 
-    def ids(texts: list[str | None]) -> pa.Array:
+    def ids(texts: pa.Array) -> pa.Array:
         known = encoder(path)
         last = as_bytes([known.library.eos_id()] * end)
-        encoded = [known.encode(text or "") + last for text in texts]
+        encoded = [known.encode(text or "") + last for text in texts.to_pylist()]
         places = np.cumsum([0, *[len(e) // 4 for e in encoded]]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
@@ -206,8 +221,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """
     path = model or default_model()
 
-    def texts(encoded_texts: list[list[int] | None]) -> pa.Array:
+    def texts(encoded_texts: pa.ListArray) -> pa.Array:
         library = decoder(path)
-        return pa.array([library.decode(ids) if ids else "" for ids in encoded_texts], pa.string())
+        return pa.array([library.decode(ids) if ids else "" for ids in _lists(encoded_texts)], pa.string())
 
     return _with_column(encoded, "ids", "decoded", T.StringType(), texts)
