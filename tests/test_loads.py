@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiresight import jobs
 from hiresight.plans.market import REPORTS
-from hiresight.plans.store import PostingStore
+from hiresight.plans.store import STORE_SCHEMA, PostingStore, write_table
 from hiresight.sources.tables import Tables
 
 LOAD_DATE = dt.date(2022, 7, 10)
@@ -186,3 +186,15 @@ def test_a_withdrawn_load_leaves_all_other_rows(spark, sf001):
                                        len({r for r, of_load in rows if not of_load}))
     assert got == expected and len(got) == 154
     assert sum(n for n, *_ in got.values()) > 0
+
+
+def test_a_folder_gets_few_files_however_many_tasks_write(spark):
+    rows = spark.range(4000).selectExpr("id", "date_add(date'2022-07-01', cast(id % 40 as int)) as day").repartition(16)
+    root = tempfile.mkdtemp(prefix="folders-")
+    write_table(rows, f"{root}/keys", ["day"], mode="overwrite")
+    loads = rows.selectExpr("*", "cast(day as string) as load_id", "'Data Analyst' as position")
+    missing = [f for f in STORE_SCHEMA.fields if f.name not in loads.columns]
+    store = PostingStore(spark, f"{root}/postings")
+    store.append_loads(loads.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]))
+    for table in (spark.read.parquet(f"{root}/keys"), store.read_all()):
+        assert table.count() == 4000 and len(table.inputFiles()) == 40
