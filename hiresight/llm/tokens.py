@@ -2,8 +2,9 @@
 
 Tokenizers of this kind never merge across white space, so the ids of a text are
 the ids of its words, one after the other. Words repeat, so each Python worker
-keeps the ids of the words it has met and asks the tokenizers library only for
-new ones. The result equals encoding the whole text.
+keeps the ids of the words it has met. The new words of a text are split together,
+and the tokenizers library is asked only for pieces that are new as well. The
+result equals encoding the whole text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 REMEMBERED = 160_000
 #: Characters below this one are lower-cased alike by Python and the library.
 PLAIN_BELOW = "\u0130"
+#: Stands between the ids of words that are encoded together; no id has a highest byte of 255.
+BETWEEN = b"\xff" * 4
 
 
 def default_tokenizer() -> str:
@@ -47,48 +50,60 @@ class WordEncoder:
         self.split = self._split_pattern(spec)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(0x21, ord(PLAIN_BELOW))}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        # the first entry always stays, see make_room
+        self.pieces: dict[str, bytes] = {" ": BETWEEN}
 
     @staticmethod
     def _split_pattern(spec: dict) -> regex.Pattern | None:
-        """The file's own split pattern, if plain Latin text needs only lower case before it."""
+        """Finds spaces and what the file's own pattern finds, if plain Latin text needs only lower case before it."""
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
             return None
         if not splits[0]["invert"] or splits[0]["behavior"] != "Removed" or splits[1]["add_prefix_space"]:
             return None
-        return regex.compile(splits[0]["pattern"]["Regex"])
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            make_room(self.pieces)
-            letters = piece if piece.isascii() else piece.translate(self.as_bytes)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
-            self.pieces[piece] = ids
-        return ids
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if (self.split and max(text) < PLAIN_BELOW and text.isprintable()
-                and not any(a in text for a in self.added)):
-            return b"".join([self._piece(p) for p in self.split.findall(text.lower())])
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return regex.compile(f" |(?:{splits[0]['pattern']['Regex']})")
+
+    def _is_plain(self, text: str) -> bool:
+        return bool(self.split and max(text) < PLAIN_BELOW and text.isprintable()
+                    and not any(a in text for a in self.added))
+
+    def _plain(self, text: str) -> list[bytes]:
+        """The ids of each word of a plain text with one space between words."""
+        found, known = self.split.findall(text.lower()), self.pieces
+        ids = [known.get(p) for p in found]
+        if None in ids:
+            make_room(known)
+            for piece in set(found).difference(known):
+                letters = piece if piece.isascii() else piece.translate(self.as_bytes)
+                known[piece] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(letters)])
+            ids = [known[p] for p in found]
+        return b"".join(ids).split(BETWEEN)
+
+    def _new(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that are not known yet."""
+        ids, text = {}, b" ".join(words).decode()
+        if not self._is_plain(text):
+            for word in words:
+                if not self._is_plain(alone := word.decode()):
+                    found = self.tokenizer.encode(alone, add_special_tokens=False).ids
+                    ids[word] = b"".join([self.id_bytes[i] for i in found])
+            words = words - ids.keys()
+            text = b" ".join(words).decode()
+        return ids | dict(zip(words, self._plain(text), strict=True)) if words else ids
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
+        words, known = text.split(), self.words
+        ids = [known.get(w) for w in words]
+        if None in ids:
+            new = self._new({w for w, i in zip(words, ids, strict=True) if i is None})
+            ids = [new[w] if i is None else i for w, i in zip(words, ids, strict=True)]
             make_room(known)
-            for w in words:
-                if w not in known:
-                    known[w] = self._word(w)
-            return b"".join([known[w] for w in words])
+            known.update(new)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from hiresight.llm.packing import pack_documents, pack_lengths
 from hiresight.llm.token_files import open_folder, read_token_files, write_token_files
-from hiresight.llm.tokens import default_tokenizer, encoder
+from hiresight.llm.tokens import WordEncoder, default_tokenizer, encoder, make_room
 from hiresight.session import work_dir
 
 # made up for the test
@@ -32,6 +32,31 @@ def test_word_ids_are_the_ids_of_the_whole_text(text):
     assert ids == plain_ids(text)[:-1]
 
 
+def test_new_words_of_a_text_are_split_together(monkeypatch):
+    encode, calls = WordEncoder(default_tokenizer()), []
+
+    class Split:
+        def findall(self, text, pattern=encode.split):
+            calls.append(text)
+            return pattern.findall(text)
+
+    monkeypatch.setattr(encode, "split", Split())
+    # made up for the test
+    texts = ["Don't stop, it's 12 o'clock!", "it's \u201cquoted\u201d and new: \u0130x \u00e9t\u00e9 a<|endoftext|>b",
+             "\u201conly\u201d", "Don't stop,"]
+    for text in texts:
+        assert np.frombuffer(encode.encode(text.encode()), "<u4").tolist() == plain_ids(text)[:-1]
+    assert len(calls) == 2
+
+
+def test_ids_stay_right_when_a_full_memory_makes_room(monkeypatch):
+    monkeypatch.setattr(make_room, "__defaults__", (12,))
+    encode = WordEncoder(default_tokenizer())
+    for i in range(40):
+        text = f"again word{i} {i}, again! some{i % 7}thing \u65e5{i}"
+        assert np.frombuffer(encode.encode(text.encode()), "<u4").tolist() == plain_ids(text)[:-1]
+
+
 def test_patterns_use_every_length_and_pad_little():
     draw = random.Random(5)
     histogram = {}
