@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from hiresight.llm.shingles import shingle_set
-from hiresight.llm.storage import discard, keep_likely, stored
+from hiresight.llm.storage import bits_for, discard, keep_likely, stored
 from hiresight.operators.components import connected_components
 
 #: N-grams in more than one of so many documents are ordered by frequency, others by hash.
@@ -156,7 +156,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     """The pairs ``(a, b)`` whose texts are similar enough."""
     candidates = pairs = stored(pairs, "candidates")
     # counts take up a good part of the texts' size; most documents are in no pair
-    side = keep_likely(sets.select("doc_id", "n_shingles", "parts"), "doc_id", _ends(pairs))
+    ends = _ends(pairs)
+    side = keep_likely(sets.select("doc_id", "n_shingles", "parts"), "doc_id", ends, bits_for(ends.count()))
     for end in ("a", "b"):
         pairs = pairs.join(side.toDF(end, f"n_{end}", f"parts_{end}"), end)
 
@@ -170,7 +171,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percen
     # suffix filter: n-grams can only agree within one range of hashes
     pairs = stored(pairs.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
-    texts = stored(keep_likely(docs.select("doc_id", "text"), "doc_id", _ends(pairs)), "pair-texts")
+    ends = _ends(pairs)
+    texts = stored(keep_likely(docs.select("doc_id", "text"), "doc_id", ends, bits_for(ends.count())), "pair-texts")
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, one = None, None

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiresight.llm.shingles import run_hashes, word_hashes
-from hiresight.llm.storage import discard, keep_likely, stored
+from hiresight.llm.storage import bits_for, discard, keep_likely, stored
 
 WINDOW = 50
 #: Words in the documents of one bucket, about.
@@ -235,7 +235,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     shared = stored(anchors.join(recurring, "anchor"), "shared-anchors")
     of_doc = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    texts = stored(keep_likely(texts, "doc_id", of_doc.select("doc_id")).join(of_doc, "doc_id"), "shared-texts")
+    holders = shared.select("doc_id").distinct()
+    likely = keep_likely(texts, "doc_id", holders, bits_for(holders.count()))
+    texts = stored(likely.join(of_doc, "doc_id"), "shared-texts")
 
     first = (_windows(texts, size).groupBy("win")
              .agg(F.min(F.struct("doc_id", "pos")).alias("at"), F.max("doc_id").alias("hi"))

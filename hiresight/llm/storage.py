@@ -37,11 +37,17 @@ def discard(*tables: DataFrame) -> None:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def bits_for(values: int) -> int:
+    """The size of a bitmap in which so many values leave most places free, within fixed bounds."""
+    return 1 << min(max((8 * values).bit_length(), 22), 27)
+
+
 def keep_likely(df: DataFrame, column: str, wanted: DataFrame, bits: int = 1 << 22) -> DataFrame:
     """The rows of ``df`` whose ``column`` may occur in the one column of ``wanted``.
 
     A bitmap over hashed values, of fixed size (at most ``bits / 64`` rows of one
-    long each), is broadcast; no wanted row is lost, and a few others remain.
+    long each), is broadcast; no wanted row is lost, and a few others remain. They
+    stay few if ``bits`` is what ``bits_for`` gives for the number of wanted values.
     Used before a shuffle join, so that rows which cannot match stay where they are.
     """
     def place(value: Column) -> Column:

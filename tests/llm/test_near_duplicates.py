@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hiresight.llm import near_duplicates
 from hiresight.llm.near_duplicates import _prefixes, _telling, near_duplicate_groups
+from hiresight.llm.storage import bits_for, keep_likely
 
 
 def shingles(text: str | None, n: int) -> set:
@@ -60,3 +62,20 @@ def test_common_phrases_do_not_pair_unlike_texts(documents):
     rows = list(enumerate([*texts, texts[-1] + " end"]))
     prefixes = _prefixes(documents(rows), 4, 85, np.zeros(0, np.uint64))
     assert {r.doc_id for r in _telling(prefixes, 85).collect()} == {59, 60}
+
+
+def test_the_bitmap_grows_with_the_documents_in_pairs(spark):
+    ids, wanted = spark.range(4_000_000), spark.range(0, 4_000_000, 4)
+    likely = keep_likely(ids, "id", wanted, bits_for(1_000_000))
+    assert likely.where("id % 4 = 0").count() == 1_000_000
+    assert likely.count() < 1_400_000
+
+
+def test_pairs_are_looked_up_in_a_bitmap_of_their_size(documents, monkeypatch):
+    asked = []
+    monkeypatch.setattr(near_duplicates, "bits_for", lambda values: asked.append(values) or bits_for(values))
+    # made up for the test: two copies but for one word, and two texts like no other
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (2, long + " end"), (3, "another text of its own"), (4, "and one more that is alone")]
+    assert {r.component_id for r in near_duplicate_groups(documents(rows)).collect()} == {1, 3, 4}
+    assert asked[:2] == [2, 2]
