@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.llm.storage import stored
-from hiresight.llm.tokens import default_tokenizer, encoder
+from hiresight.llm.tokens import column_encoder, default_tokenizer
 
 LEVELS = ["domain", "lang", "source"]
 #: Documents of a leaf, about, that are ordered by one sort.
@@ -81,10 +82,10 @@ def budget_keeping(tokens: Mapping[Path, int], weights: Mapping[Path, float], do
 
 def _count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = column_encoder(tokenizer).encode
         for batch in batches:
-            counts = [len(encode(text.as_py() or b"")) // 4 + 1 for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())],
+            sizes = pa.concat_arrays([pc.binary_length(ids) for ids in encode(batch.column("text"))])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pc.add(pc.divide(sizes, 4), 1)],
                                              [*batch.schema.names[:-1], "n_tokens"])
 
     return docs.mapInArrow(count, f"doc_id long, {', '.join(f'{x} string' for x in LEVELS)}, n_tokens long")

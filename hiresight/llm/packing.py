@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.llm.storage import stored
-from hiresight.llm.tokens import default_tokenizer, encoder
+from hiresight.llm.tokens import column_encoder, default_tokenizer
 
 SEQUENCE = 2048
 END_ID = 1
@@ -36,11 +36,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = column_encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text or b"") + end
+            encoded = (ids.as_py() for group in encode(batch.column(1)) for ids in group)
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start:4 * (start + size)]

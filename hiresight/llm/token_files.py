@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiresight.llm.storage import stored
-from hiresight.llm.tokens import default_tokenizer, encoder
+from hiresight.llm.tokens import column_encoder, default_tokenizer
 from hiresight.session import work_dir
 
 SEQUENCE = 2048
@@ -96,19 +96,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, top = open_folder(folder)
-        encode, end = encoder(path), np.array([end_id], np.uint16)
-        if encode.tokenizer.get_vocab_size() > 1 << 16:
+        columns, end = column_encoder(path), np.array([end_id], np.uint16)
+        if columns.alone.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token files hold ids below 65,536")
         name, first, n_docs, n_tokens = f"{uuid.uuid4().hex}.arrow", None, 0, 0
         out = cut = None
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            encoded = (ids.as_py() for group in columns.encode(batch.column(1)) for ids in group)
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                 if out is None:
                     sink = where.open_output_stream(f"{top}/{name}")
                     out, first = pa.ipc.new_stream(sink, file_schema(size)), doc
                     cut = _Sequences(out, size)
-                ids = np.frombuffer(encode.encode(text or b""), "<u4").astype(np.uint16)
-                ids = np.concatenate([ids, end])
+                ids = np.concatenate([np.frombuffer(ids, "<u4").astype(np.uint16), end])
                 cut.add(doc, ids)
                 n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
         if out is not None:

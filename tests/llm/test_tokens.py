@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from hiresight.llm import tokens
 from hiresight.llm.packing import pack_documents, pack_lengths
 from hiresight.llm.token_files import open_folder, read_token_files, write_token_files
-from hiresight.llm.tokens import WordEncoder, default_tokenizer, encoder, make_room
+from hiresight.llm.tokens import ColumnEncoder, WordEncoder, default_tokenizer, encoder, make_room
 from hiresight.session import work_dir
 
 # made up for the test
@@ -57,6 +58,28 @@ def test_ids_stay_right_when_a_full_memory_makes_room(monkeypatch):
         assert np.frombuffer(encode.encode(text.encode()), "<u4").tolist() == plain_ids(text)[:-1]
 
 
+def test_columns_are_encoded_like_single_texts_whatever_is_remembered(monkeypatch):
+    # made up for the test
+    texts = [*TEXTS, "\u201conly\u201d", *[f"again word{i} {i}, again! some{i % 7}thing \u65e5{i}" for i in range(40)]]
+    column = pa.array([None if t is None else t.encode() for t in texts], pa.binary())
+    for remembered, together in [(800_000, 1 << 24), (12, 60), (12, 1)]:
+        monkeypatch.setattr(tokens, "REMEMBERED_IN_COLUMNS", remembered)
+        monkeypatch.setattr(tokens, "LOOKED_UP_TOGETHER", together)
+        encode = ColumnEncoder(default_tokenizer()).encode
+        found = [ids.as_py() for part in (column[:5], column[5:5], column[5:]) for group in encode(part) for ids in group]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain_ids(t)[:-1] for t in texts]
+
+
+def test_a_column_looks_up_each_distinct_word_once():
+    columns, asked = ColumnEncoder(default_tokenizer()), []
+    find = columns.words.find
+    columns.words.find = lambda words: asked.extend(words) or find(words)
+    column = pa.array([f"the same words and {i % 3}".encode() for i in range(1000)])
+    for _ in range(2):
+        assert sum(len(ids) for ids in columns.encode(column)) == 1000
+    assert sorted(asked) == ["0", "1", "2", "and", "same", "the", "words"]
+
+
 def test_patterns_use_every_length_and_pad_little():
     draw = random.Random(5)
     histogram = {}
